@@ -6,7 +6,7 @@ responses AS (
   WHERE c.active
 ), labels AS (
   SELECT city_id, status, body,
-         list_filter(json_transform(body, '{"hourly":{"time":["VARCHAR"]}}').hourly.time, x -> x IS NOT NULL) AS l
+         list_filter(json_transform(body, '{"hourly":{"time":["VARCHAR"]}}').hourly.time, lambda x: x IS NOT NULL) AS l
   FROM responses
 ), batch AS (
   SELECT CAST((SELECT r FROM run) AS TIMESTAMP) + INTERVAL 6 HOUR AS ingest_ts, city_id,

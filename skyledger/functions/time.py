@@ -48,13 +48,32 @@ def _standard_reading(wall_clock: Column, zone: Column):
     return early, late, late_valid
 
 
+def wall_seconds(wall_clock: Column) -> Column:
+    """Seconds since the epoch of a zoneless wall clock read as UTC (session zone ignored)."""
+    return F.unix_timestamp(wall_clock)
+
+
 def _as_instant(utc_wall: Column) -> Column:
-    """A zoneless UTC wall clock as a timestamp instant, whatever the session zone."""
-    return F.make_timestamp(
-        F.year(utc_wall), F.month(utc_wall), F.dayofmonth(utc_wall),
-        F.hour(utc_wall), F.minute(utc_wall), F.second(utc_wall).cast("decimal(8,6)"),
-        F.lit("UTC"),
-    )
+    """A zoneless UTC wall clock as a timestamp instant, whatever the session zone.
+
+    Second precision, which is finer than the minute-precision labels.
+    """
+    return F.timestamp_seconds(wall_seconds(utc_wall))
+
+
+def _chosen_utc_wall(wall_clock: Column, zone: Column) -> Column:
+    early, late, late_valid = _standard_reading(wall_clock, zone)
+    return F.when(late_valid & (late > early), late).otherwise(early)
+
+
+def standard_offset_seconds(wall_clock: Column, zone: Column) -> Column:
+    """Offset from UTC, in seconds, with which :func:`wall_clock_to_instant` reads ``wall_clock``."""
+    return wall_seconds(wall_clock) - wall_seconds(_chosen_utc_wall(wall_clock, zone))
+
+
+def instant_from_offset(wall_clock: Column, offset_seconds: Column) -> Column:
+    """The instant of a wall clock whose zone offset is already known."""
+    return F.timestamp_seconds(wall_seconds(wall_clock) - offset_seconds)
 
 
 def wall_clock_to_instant(wall_clock: Column, zone: Column) -> Column:
@@ -64,9 +83,7 @@ def wall_clock_to_instant(wall_clock: Column, zone: Column) -> Column:
     forward) is read with the zone's standard-time offset: the later reading
     of a repeated hour, and the pre-change offset for a skipped hour.
     """
-    early, late, late_valid = _standard_reading(wall_clock, zone)
-    chosen = F.when(late_valid & (late > early), late).otherwise(early)
-    return _as_instant(chosen)
+    return _as_instant(_chosen_utc_wall(wall_clock, zone))
 
 
 def clock_change_kind(wall_clock: Column, zone: Column) -> Column:

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.time import clock_change_kind, wall_clock_to_instant
+from skyledger.functions.time import (clock_change_kind, instant_from_offset, standard_offset_seconds,
+                                      wall_clock_to_instant)
 from skyledger.operators import weather
 
 CORE_COLUMNS = ["city_id", "city_name", "country", "timezone", "observed_ts_utc", "ts_local",
@@ -32,16 +33,53 @@ def join_weather_city(raw_weather: DataFrame, dim_city: DataFrame) -> DataFrame:
         "temperature_c", "humidity_pct", "precipitation_mm")
 
 
-def core_from_hourly(hourly: DataFrame, dim_city: DataFrame) -> DataFrame:
-    joined = hourly.join(_city_details(dim_city), "city_id", "inner")
-    return joined.withColumn(
-        "ts_local", wall_clock_to_instant(F.col("observed_ts_utc"), F.col("timezone"))
-    ).select(*CORE_COLUMNS)
+# Payloads spanning more days than this add no days to the offset table; their
+# rows take the per-row rule instead, which gives the same instants.
+MAX_PAYLOAD_DAYS = 31
+
+
+def zone_day_offsets(raw_weather: DataFrame, dim_city: DataFrame) -> DataFrame:
+    """One row per (timezone, local date) the payloads cover whose offset holds all day.
+
+    The dates come from the stored payload bounds, so no JSON is parsed. A
+    day is kept when the offset at its first minute equals the offset at the
+    next day's first minute, i.e. the clocks do not change that day; its
+    rows then need only a subtraction. The table has at most one row per
+    zone and calendar day, independent of the number of rows per day.
+    """
+    span = F.datediff("date_to", "date_from")
+    days = F.when(F.abs(span) <= MAX_PAYLOAD_DAYS, F.sequence("date_from", "date_to"))
+    covered = raw_weather.select("city_id", F.explode(days).alias("observed_date"))
+    zones = dim_city.select("city_id", "timezone")
+    pairs = covered.join(zones, "city_id", "inner").select("timezone", "observed_date").distinct()
+    start = F.col("observed_date").cast("timestamp_ntz")
+    end = F.date_add("observed_date", 1).cast("timestamp_ntz")
+    offset_start = standard_offset_seconds(start, F.col("timezone"))
+    offset_end = standard_offset_seconds(end, F.col("timezone"))
+    return (pairs.select("timezone", "observed_date", offset_start.alias("offset_s"), offset_end.alias("offset_e"))
+            .filter(F.col("offset_s") == F.col("offset_e"))
+            .select("timezone", "observed_date", F.col("offset_s").alias("utc_offset_s")))
+
+
+def core_from_hourly(hourly: DataFrame, dim_city: DataFrame, day_offsets: DataFrame) -> DataFrame:
+    """Hourly rows with city details and ``ts_local``.
+
+    The offset table is a few rows per zone and day, so the planner
+    broadcasts it (or shuffles it, past the broadcast threshold); rows of
+    days with a clock change, or missing from the table, use the full rule.
+    """
+    joined = (hourly.join(_city_details(dim_city), "city_id", "inner")
+              .join(day_offsets, ["timezone", "observed_date"], "left"))
+    wall, zone = F.col("observed_ts_utc"), F.col("timezone")
+    ts_local = F.when(F.col("utc_offset_s").isNotNull(), instant_from_offset(wall, F.col("utc_offset_s"))) \
+        .otherwise(wall_clock_to_instant(wall, zone))
+    return joined.withColumn("ts_local", ts_local).select(*CORE_COLUMNS)
 
 
 def core_weather_hourly(raw_weather: DataFrame, dim_city: DataFrame) -> DataFrame:
     """Hourly weather with city details and the true instant of each wall-clock label."""
-    return core_from_hourly(weather.stg_weather_hourly(raw_weather), dim_city)
+    return core_from_hourly(weather.stg_weather_hourly(raw_weather), dim_city,
+                            zone_day_offsets(raw_weather, dim_city))
 
 
 def zone_wall_clocks(raw_weather: DataFrame, dim_city: DataFrame) -> DataFrame:

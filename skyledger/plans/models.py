@@ -58,13 +58,19 @@ class Build:
 
 def model_frames(raw_weather: DataFrame, air_quality: DataFrame, dim_city: DataFrame) -> dict:
     """The six models as DataFrames over the given base tables (no fact snapshot)."""
-    hourly = weather.stg_weather_hourly(raw_weather)
+    return models_from_hourly(weather.stg_weather_hourly(raw_weather), raw_weather, air_quality, dim_city)
+
+
+def models_from_hourly(hourly: DataFrame, raw_weather: DataFrame, air_quality: DataFrame,
+                       dim_city: DataFrame) -> dict:
+    """The six models over given hourly rows, so a build can unpack the payloads once."""
     measurements = aq.stg_aq_measurements(air_quality, dim_city)
     observations = weather.daily_rollup(hourly)
     return {
         "stg_weather_hourly": hourly,
         "stg_aq_measurements": measurements,
-        "core_weather_hourly": timezones.core_from_hourly(hourly, dim_city),
+        "core_weather_hourly": timezones.core_from_hourly(
+            hourly, dim_city, timezones.zone_day_offsets(raw_weather, dim_city)),
         "stg_weather_observations": observations,
         "fct_weather_daily": observations.withColumnRenamed("precipitation_mm", "total_precip_mm"),
         "mart_city_daily_stats": marts.mart_from_parts(observations, measurements),
@@ -79,15 +85,20 @@ def publish_table(warehouse: Warehouse, raw_weather: DataFrame) -> DataFrame:
 def build_models(warehouse: Warehouse) -> Build:
     """Build and publish the six models; return them with a row count per model.
 
-    Row counts are one aggregate per model; the fact table is counted from
-    its stored files.
+    The published views are defined over the base tables, so they follow
+    later loads. For the build itself the payloads are unpacked once: the
+    hourly rows are written to staging, and the fact table, the row counts
+    and the model tests all read that snapshot instead of re-parsing JSON.
     """
-    frames = model_frames(warehouse.read("weather_raw"), warehouse.read("air_quality"), warehouse.read("dim_city"))
-    frames["fct_weather_daily"] = warehouse.write_table("marts", "fct_weather_daily", frames["fct_weather_daily"])
+    raw, air, cities = warehouse.read("weather_raw"), warehouse.read("air_quality"), warehouse.read("dim_city")
+    live = model_frames(raw, air, cities)
     views = {}
     for model, layer, kind in MODELS:
         if kind == "view":
-            views[model] = warehouse.publish_view(layer, model, frames[model])
+            views[model] = warehouse.publish_view(layer, model, live[model])
+    hourly = warehouse.stage(live["stg_weather_hourly"], "hourly")
+    frames = models_from_hourly(hourly, raw, air, cities)
+    frames["fct_weather_daily"] = warehouse.write_table("marts", "fct_weather_daily", frames["fct_weather_daily"])
     spark = warehouse.spark
     rows = [(model, layer, kind, frames[model].count()) for model, layer, kind in MODELS]
     summary = spark.createDataFrame(rows, BUILD_SCHEMA)

@@ -29,8 +29,34 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform(spark.read.schema(schema).parquet(table_path(folder, name)), schema)
 
 
+# Tables whose rows carry JSON text: parsing dominates their cost.
+PAYLOAD_TABLES = {
+    "weather_raw": ("city_id", "ingest_ts", "date_from"),
+    "weather_response": ("city_id", "run_date"),
+    "aq_response": ("city_id", "day"),
+}
+
+
+def spread(df: DataFrame, keys) -> DataFrame:
+    """Give a batch scan at least one split per core before CPU-heavy parsing.
+
+    A large table arrives in many splits and is returned unchanged; a table
+    stored as a few large row groups would otherwise be parsed by a few
+    tasks. Rows are hash-partitioned on the given columns (deterministic, so
+    retried tasks see the same rows) into an explicit number of partitions,
+    which adaptive execution leaves as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 class Tables:
-    """The six stored tables of one folder, read lazily with declared schemas."""
+    """The six stored tables of one folder, read lazily with declared schemas.
+
+    Payload tables are spread over the cores before they are parsed.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -38,7 +64,10 @@ class Tables:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:
-            return read_table(self.spark, self.folder, name)
+            df = read_table(self.spark, self.folder, name)
+            if name in PAYLOAD_TABLES:
+                df = spread(df, PAYLOAD_TABLES[name])
+            return df
         raise AttributeError(name)
 
 

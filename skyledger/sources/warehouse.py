@@ -62,7 +62,12 @@ class Warehouse:
     # -- writing ------------------------------------------------------------------
     def _write(self, df: DataFrame, name: str, mode: str, dynamic: bool = False) -> None:
         _, _, partition = BASE_TABLES[name]
-        writer = conform(df, schemas.TABLES[name]).write.mode(mode)
+        rows = conform(df, schemas.TABLES[name])
+        if partition:
+            # Rows of one partition value go to few tasks, so each date gets a
+            # few large files; AQE splits a hot date and merges small ones.
+            rows = rows.hint("rebalance", partition)
+        writer = rows.write.mode(mode)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         if partition:

@@ -61,6 +61,29 @@ def zone_day_offsets(raw_weather: DataFrame, dim_city: DataFrame) -> DataFrame:
             .select("timezone", "observed_date", F.col("offset_s").alias("utc_offset_s")))
 
 
+# Upper bound, in bytes per row, of one offset-table row held in a broadcast.
+_OFFSET_ROW_BYTES = 64
+_BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def offsets_for_join(raw_weather: DataFrame, dim_city: DataFrame) -> DataFrame:
+    """The per-day offset table, marked for broadcast when its size is proven small.
+
+    Its rows are at most (distinct zones) x (days in the payloads' date
+    span); both are single-value aggregates over narrow columns (no JSON).
+    Under the limit every task gets the table and the hourly rows are never
+    shuffled for this join; above it the planner chooses, with adaptive
+    execution able to switch to a broadcast at run time.
+    """
+    offsets = zone_day_offsets(raw_weather, dim_city)
+    span = raw_weather.agg(F.min("date_from").alias("lo"), F.max("date_to").alias("hi")).first()
+    if span.lo is None:
+        return offsets
+    n_zones = dim_city.agg(F.count_distinct("timezone")).first()[0]
+    bound_rows = n_zones * ((span.hi - span.lo).days + 2)
+    return F.broadcast(offsets) if bound_rows * _OFFSET_ROW_BYTES <= _BROADCAST_LIMIT_BYTES else offsets
+
+
 def core_from_hourly(hourly: DataFrame, dim_city: DataFrame, day_offsets: DataFrame) -> DataFrame:
     """Hourly rows with city details and ``ts_local``.
 
@@ -79,7 +102,7 @@ def core_from_hourly(hourly: DataFrame, dim_city: DataFrame, day_offsets: DataFr
 def core_weather_hourly(raw_weather: DataFrame, dim_city: DataFrame) -> DataFrame:
     """Hourly weather with city details and the true instant of each wall-clock label."""
     return core_from_hourly(weather.stg_weather_hourly(raw_weather), dim_city,
-                            zone_day_offsets(raw_weather, dim_city))
+                            offsets_for_join(raw_weather, dim_city))
 
 
 def zone_wall_clocks(raw_weather: DataFrame, dim_city: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ map-side partial aggregation, so a busy city does not overload one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger import schemas
@@ -108,30 +108,22 @@ def stg_weather_hourly_latest(raw: DataFrame) -> DataFrame:
     are NULL all win). Identical raw rows count once, while a label repeated
     inside one payload keeps both rows.
 
-    Plan: the hourly rows carry a 64-bit fingerprint of their raw row; the
-    only comparison it takes part in is within one (city, label, ingest_ts)
-    group. Duplicates are removed with a hash aggregate keyed on the full
-    identity (partial aggregation collapses repeated raw rows before the
-    shuffle), the latest ingest_ts per (city, label) is a second partially
-    aggregated hash aggregate, and a join on (city, label, ingest_ts) keeps
-    the winners. No group is ever collected, so a hot city or hour spreads
-    over tasks; AQE splits skewed join partitions.
+    Plan: payloads are parsed once. Each hourly row carries a 64-bit
+    fingerprint of its raw row, compared only within one (city, label,
+    ingest_ts) group. Copies are removed first with a hash aggregate whose
+    map-side partial aggregation collapses repeated raw rows before the
+    shuffle, so a large group of copies never reaches one task. The latest
+    ingest_ts is then a window maximum per (city, label) over distinct
+    payloads only, whose size is the number of fetches delivering that hour.
     """
     keep = ["city_id", "ingest_ts", "raw_id"]
     tagged = raw.withColumn("raw_id", F.xxhash64("ingest_ts", "city_id", "date_from", "date_to", "payload"))
-    aligned = _aligned(tagged, keep)
-    hourly = _hourly_from_aligned(aligned.withColumnRenamed("pos", "pos_"), keep + ["pos_"])
+    hourly = _hourly_from_aligned(_aligned(tagged, keep).withColumnRenamed("pos", "pos_"), keep + ["pos_"])
     distinct_rows = hourly.dropDuplicates(["city_id", "observed_ts_utc", "ingest_ts", "raw_id", "pos_"])
-    latest = (hourly.groupBy("city_id", "observed_ts_utc")
-              .agg(F.max("ingest_ts").alias("latest_ts")))
-    joined = distinct_rows.join(
-        latest,
-        (distinct_rows.city_id == latest.city_id)
-        & (distinct_rows.observed_ts_utc == latest.observed_ts_utc)
-        & distinct_rows.ingest_ts.eqNullSafe(latest.latest_ts),
-        "left_semi",
-    )
-    return joined.select(*HOURLY_COLUMNS)
+    per_label = Window.partitionBy("city_id", "observed_ts_utc")
+    latest = (distinct_rows.withColumn("latest_ts", F.max("ingest_ts").over(per_label))
+              .filter(F.col("ingest_ts").eqNullSafe(F.col("latest_ts"))))
+    return latest.select(*HOURLY_COLUMNS)
 
 
 def daily_rollup(hourly: DataFrame) -> DataFrame:
@@ -220,22 +212,19 @@ def overlap_hours_report(raw: DataFrame) -> DataFrame:
     """City days where some hour label arrives on more than one hourly row.
 
     n_payloads counts distinct raw rows (identical raw rows once), measured
-    by a 64-bit fingerprint of the whole raw row within one city and day.
-    Two aggregates: per (city, day, label) and then per (city, day); both are
-    partially aggregated before their shuffle.
+    by a 64-bit fingerprint of the whole raw row within one city and day. A
+    day has a repeated label exactly when it has more rows than distinct
+    labels, so one pass suffices: rows are first reduced to (day, label, raw
+    row) counts with map-side partial aggregation, then counted per day.
     """
     keep = ["city_id", "raw_id"]
     tagged = raw.withColumn("raw_id", F.xxhash64("ingest_ts", "city_id", "date_from", "date_to", "payload"))
     hourly = _hourly_from_aligned(_aligned(tagged, keep), keep)
-    per_label = hourly.groupBy("city_id", "observed_date", "observed_ts_utc").agg(
+    per_label_payload = hourly.groupBy("city_id", "observed_date", "observed_ts_utc", "raw_id").agg(
         F.count(F.lit(1)).alias("n"))
-    per_day = per_label.groupBy("city_id", F.col("observed_date").alias("date")).agg(
+    per_day = per_label_payload.groupBy("city_id", F.col("observed_date").alias("date")).agg(
         F.sum("n").cast("bigint").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_labels"),
-        F.max("n").alias("max_n"),
+        F.count_distinct("observed_ts_utc").alias("n_labels"),
+        F.count_distinct("raw_id").alias("n_payloads"),
     )
-    payloads = (hourly.select("city_id", F.col("observed_date").alias("date"), "raw_id").distinct()
-                .groupBy("city_id", "date").agg(F.count(F.lit(1)).alias("n_payloads")))
-    return (per_day.filter(F.col("max_n") > 1)
-            .join(payloads, ["city_id", "date"], "inner")
-            .select("city_id", "date", "n_rows", "n_labels", "n_payloads"))
+    return per_day.filter(F.col("n_rows") > F.col("n_labels"))

@@ -70,7 +70,7 @@ def models_from_hourly(hourly: DataFrame, raw_weather: DataFrame, air_quality: D
         "stg_weather_hourly": hourly,
         "stg_aq_measurements": measurements,
         "core_weather_hourly": timezones.core_from_hourly(
-            hourly, dim_city, timezones.zone_day_offsets(raw_weather, dim_city)),
+            hourly, dim_city, timezones.offsets_for_join(raw_weather, dim_city)),
         "stg_weather_observations": observations,
         "fct_weather_daily": observations.withColumnRenamed("precipitation_mm", "total_precip_mm"),
         "mart_city_daily_stats": marts.mart_from_parts(observations, measurements),

@@ -100,6 +100,12 @@ def stg_weather_hourly(raw: DataFrame) -> DataFrame:
     return _hourly_from_aligned(aligned, ["city_id"]).select(*HOURLY_COLUMNS)
 
 
+def hourly_with_raw_id(tagged: DataFrame) -> DataFrame:
+    """Hourly rows of raw rows that carry a ``raw_id`` column, keeping it."""
+    keep = ["city_id", "raw_id"]
+    return _hourly_from_aligned(_aligned(tagged, keep), keep)
+
+
 def stg_weather_hourly_latest(raw: DataFrame) -> DataFrame:
     """Hourly rows keeping, per city and label, only the latest loaded payloads.
 

@@ -272,6 +272,28 @@ def mart_city_daily_stats(spark, folder):
     return marts.mart_city_daily_stats(t.weather_raw, t.air_quality, t.dim_city)
 
 
+# -- coverage ------------------------------------------------------------------------
+
+def hourly_completeness(spark, folder):
+    from skyledger.operators import coverage
+
+    t = _tables(spark, folder)
+    return coverage.hourly_completeness(t.weather_raw, t.dim_city)
+
+
+def forecast_revision(spark, folder):
+    from skyledger.operators import coverage
+
+    return coverage.forecast_revision(_tables(spark, folder).weather_raw)
+
+
+def coverage_gaps(spark, folder):
+    from skyledger.operators import coverage
+
+    t = _tables(spark, folder)
+    return coverage.coverage_gaps(t.weather_raw, t.air_quality, t.dim_city)
+
+
 # -- checks ------------------------------------------------------------------------
 
 def check_required_columns(spark, folder):

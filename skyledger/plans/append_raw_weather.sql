@@ -9,11 +9,11 @@ responses AS (
          list_filter(json_transform(body, '{"hourly":{"time":["VARCHAR"]}}').hourly.time, lambda x: x IS NOT NULL) AS l
   FROM responses
 ), batch AS (
-  SELECT CAST((SELECT r FROM run) AS TIMESTAMP) + INTERVAL 6 HOUR AS ingest_ts, city_id,
+  SELECT timezone('UTC', CAST((SELECT r FROM run) AS TIMESTAMP) + INTERVAL 6 HOUR) AS ingest_ts, city_id,
          coalesce(CAST(left(list_min(l), 10) AS DATE), (SELECT r FROM run)) AS date_from,
          coalesce(CAST(left(list_max(l), 10) AS DATE), (SELECT r FROM run)) AS date_to,
          body AS payload
   FROM labels WHERE status = 200
 )
-SELECT CAST(ingest_ts AS TIMESTAMP) AS ingest_ts, city_id, date_from, date_to, payload FROM weather_raw
+SELECT ingest_ts, city_id, date_from, date_to, payload FROM weather_raw
 UNION ALL SELECT * FROM batch

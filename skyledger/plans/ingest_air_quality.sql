@@ -37,7 +37,7 @@ WITH ok AS (
   FROM air_quality s FULL OUTER JOIN batch b
     ON s.city_id = b.city_id AND s.date = b.date AND s.parameter = b.parameter
 )
-SELECT CASE WHEN in_batch THEN (SELECT CAST(max(run_date) AS TIMESTAMP) + INTERVAL 6 HOUR FROM weather_response) ELSE CAST(s_ts AS TIMESTAMP) END AS ingest_ts,
+SELECT CASE WHEN in_batch THEN (SELECT timezone('UTC', CAST(max(run_date) AS TIMESTAMP) + INTERVAL 6 HOUR) FROM weather_response) ELSE s_ts END AS ingest_ts,
        city_id, date, parameter,
        CASE WHEN in_batch THEN b_value ELSE s_value END AS value,
        CASE WHEN in_batch THEN b_unit ELSE s_unit END AS unit,

@@ -201,3 +201,33 @@ def test_upsert_stream_matches_one_batch_and_restarts(spark, scratch):
     assert rows[(2, dt.date(2025, 11, 11), "o3")].ingest_ts == dt.datetime(2025, 11, 12, 6)
     assert rows[(1, OTHER, "pm25")].value == D("0.5") and rows[(1, OTHER, "pm25")].source == "manual"
     assert len(rows) == 5
+
+
+class CountingTransport:
+    """Serves stored responses and counts, with an accumulator, every request it answers."""
+
+    def __init__(self, spark, inner):
+        self.inner = inner
+        self.calls = spark.sparkContext.accumulator(0)
+
+    def fetch(self, requests):
+        answered = self.inner.fetch(requests)
+        calls = self.calls
+
+        def count(batches):
+            for pdf in batches:
+                calls.add(len(pdf))
+                yield pdf
+
+        return answered.mapInPandas(count, answered.schema)
+
+
+def test_each_request_is_made_once(spark, scratch):
+    wh = warehouse(spark, scratch)
+    weather_t = CountingTransport(spark, weather_transport(spark, [(1, RUN, 200, EXAMPLE), (2, RUN, 200, EXAMPLE)]))
+    ingest.ingest_weather(wh, weather_t, RUN, CLOCK)
+    assert weather_t.calls.value == 2
+    body = {"hourly": {"pm10": [4]}}
+    aq_t = CountingTransport(spark, aq_transport(spark, [(1, DAY, 200, body), (2, DAY, 429, {"error": True})]))
+    result = ingest.ingest_air_quality(wh, aq_t, RUN, CLOCK)
+    assert (result.n_rows, result.skipped, aq_t.calls.value) == (1, [(2, 429)], 2)

@@ -18,7 +18,7 @@ SAME_RESULT = {
 }
 
 
-def oracle_queries() -> dict[str, str]:
+def result_statements() -> dict[str, str]:
     """Query name -> DuckDB SQL, for every ``.sql`` file in the package."""
     found = {path.stem: path.read_text() for path in sorted(_ROOT.rglob("*.sql"))}
     for name, same in SAME_RESULT.items():

@@ -4,9 +4,9 @@ import pytest
 
 from frames import compare, duckdb_rows
 from skyledger.plans import entrypoints
-from skyledger.reference_sql import oracle_queries
+from skyledger.sql_statements import result_statements
 
-STATEMENTS = oracle_queries()
+STATEMENTS = result_statements()
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
-from skyledger.sources.tables import conform, read_table
+from skyledger.sources.tables import PAYLOAD_TABLES, conform, read_table, spread
 
 # Stored base tables: name -> (layer, declared table name, partition column).
 BASE_TABLES = {
@@ -55,9 +55,14 @@ class Warehouse:
 
     # -- reading ------------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
-        """A base table with its declared schema and column order."""
+        """A base table with its declared schema and column order.
+
+        Payload tables are spread over the cores when they arrive in fewer
+        splits, since parsing them dominates the work.
+        """
         schema = schemas.TABLES[name]
-        return conform(self.spark.read.schema(schema).parquet(self.base_path(name)), schema)
+        df = conform(self.spark.read.schema(schema).parquet(self.base_path(name)), schema)
+        return spread(df, PAYLOAD_TABLES[name]) if name in PAYLOAD_TABLES else df
 
     # -- writing ------------------------------------------------------------------
     def _write(self, df: DataFrame, name: str, mode: str, dynamic: bool = False) -> None:

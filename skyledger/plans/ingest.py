@@ -68,11 +68,10 @@ def weather_batch(fetched: DataFrame, run_date: dt.date, clock: dt.datetime) ->
 
 
 def check_weather_batch(batch: DataFrame, dim_city: DataFrame) -> None:
-    nulls = quality.null_counts(batch, "weather_raw", quality.REQUIRED_COLUMNS["weather_raw"])
-    bad_nulls = _sample(nulls.filter(F.col("n_null") > 0), ["column_name", "n_null"])
-    orphans = _sample(quality.orphan_cities(batch, "weather_raw", dim_city), ["city_id", "n_rows"])
-    if bad_nulls or orphans:
-        raise LoadRejected(f"weather batch rejected: nulls={bad_nulls} unknown cities={orphans}")
+    """Required columns and city references of a raw weather batch; raises on violation."""
+    found = _sample(quality.write_violations(batch, "weather_raw", dim_city), ["check", "detail", "n"])
+    if found:
+        raise LoadRejected(f"weather batch rejected: {found}")
 
 
 def ingest_weather(warehouse: Warehouse, transport, run_date: dt.date, clock: dt.datetime) -> DataFrame:
@@ -130,13 +129,9 @@ def fetch_aq_skip_errors(warehouse: Warehouse, dim_city: DataFrame, transport, d
 
 def check_aq_rows(rows: DataFrame, dim_city: DataFrame) -> None:
     """Required columns, unique keys and city references of air-quality rows; raises on violation."""
-    nulls = quality.null_counts(rows, "air_quality", quality.REQUIRED_COLUMNS["air_quality"])
-    bad_nulls = _sample(nulls.filter(F.col("n_null") > 0), ["column_name", "n_null"])
-    dupes = _sample(quality.duplicate_keys(rows, "air_quality", tuple(AQ_KEY)), ["key_value", "n"])
-    orphans = _sample(quality.orphan_cities(rows, "air_quality", dim_city), ["city_id", "n_rows"])
-    if bad_nulls or dupes or orphans:
-        raise LoadRejected(
-            f"air-quality rows rejected: nulls={bad_nulls} duplicate keys={dupes} unknown cities={orphans}")
+    found = _sample(quality.write_violations(rows, "air_quality", dim_city, tuple(AQ_KEY)), ["check", "detail", "n"])
+    if found:
+        raise LoadRejected(f"air-quality rows rejected: {found}")
 
 
 def merge_air_quality(stored: DataFrame, batch: DataFrame, clock) -> DataFrame:
@@ -166,16 +161,14 @@ def merge_air_quality(stored: DataFrame, batch: DataFrame, clock) -> DataFrame:
 def upsert_air_quality(warehouse: Warehouse, batch: DataFrame, clock) -> bool:
     """Upsert a daily batch on (city_id, date, parameter), rewriting only touched dates.
 
-    Returns False and writes nothing for an empty batch. The batch keys must
-    be unique; the merged rows are checked before the write.
+    Returns False and writes nothing for an empty batch. The merged rows are
+    checked before the write; a key repeated in the batch is repeated in
+    them, so it is refused there.
     """
-    if batch.isEmpty():
+    staged_batch = warehouse.stage(batch, "aq-batch")
+    if staged_batch.isEmpty():
         return False
     dim_city = warehouse.read("dim_city")
-    staged_batch = warehouse.stage(batch, "aq-batch")
-    dupes = _sample(quality.duplicate_keys(staged_batch, "batch", tuple(AQ_KEY)), ["key_value", "n"])
-    if dupes:
-        raise LoadRejected(f"air-quality batch has repeated keys: {dupes}")
     # The distinct dates of one batch are a handful of calendar days; listing
     # them lets the read prune to those partitions.
     dates = [r[0] for r in staged_batch.select("date").distinct().collect()]

@@ -5,11 +5,14 @@ hemisphere rules, a 30-minute clock change and changes at midnight).
 """
 
 import datetime as dt
+from decimal import Decimal
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import functions as F
 
+from skyledger import schemas
 from skyledger.functions.time import clock_change_kind, wall_clock_to_instant
+from skyledger.operators import timezones
 
 ZONES = ["America/Chicago", "Europe/Berlin", "Australia/Sydney", "Australia/Lord_Howe", "Asia/Kathmandu",
          "America/Santiago", "America/Havana", "Pacific/Auckland", "America/St_Johns", "Pacific/Chatham"]
@@ -52,3 +55,20 @@ def test_rule_matches_brute_force_over_a_year(spark):
             mismatches.append((r.zone, r.wall, r.instant, r.kind, want_instant, want_kind))
     assert changes >= 30
     assert not mismatches, mismatches[:10]
+
+
+def test_core_model_fast_path_matches_brute_force(spark):
+    cities = [(i + 1, f"city {i}", "XX", Decimal(0), Decimal(0), z, True) for i, z in enumerate(ZONES)]
+    dim = spark.createDataFrame(cities, schemas.DIM_CITY)
+    months = [(dt.date(2025, m, 1), (dt.date(2025, m + 1, 1) if m < 12 else dt.date(2026, 1, 1)) - dt.timedelta(days=1))
+              for m in range(1, 13)]
+    raw = spark.createDataFrame([(None, c[0], lo, hi, "{}") for c in cities for lo, hi in months], schemas.WEATHER_RAW)
+    walls = [dt.datetime(2025, 1, 1) + dt.timedelta(minutes=30 * i) for i in range(365 * 48)]
+    hourly = spark.createDataFrame(
+        [(c[0], w, w.date(), None, None, None) for c in cities for w in walls],
+        "city_id bigint, observed_ts_utc timestamp_ntz, observed_date date, temperature_c decimal(18,6), "
+        "humidity_pct decimal(18,6), precipitation_mm decimal(18,6)").repartition(8)
+    core = timezones.core_from_hourly(hourly, dim, timezones.offsets_for_join(raw, dim))
+    mismatches = [(r.timezone, r.observed_ts_utc, r.ts_local) for r in core.collect()
+                  if r.ts_local != expected(r.timezone, r.observed_ts_utc)[0]]
+    assert not mismatches, mismatches[:10]

@@ -41,15 +41,20 @@ class HttpTransport:
     """GET each request's ``url`` from the executors with a timeout.
 
     ``partitions`` caps concurrency: each partition fetches its rows in turn.
-    Rows whose request times out get a NULL status.
+    Rows whose request times out (or cannot be reached) get a NULL status.
+    ``url_of`` turns the request rows into the URLs to fetch (default: the
+    ``url`` column), so requests can be pointed at a mirror or a replay.
     """
 
-    def __init__(self, partitions: int = 8, timeout_s: float = 30.0):
+    def __init__(self, partitions: int = 8, timeout_s: float = 30.0, url_of=None):
         self.partitions = partitions
         self.timeout_s = timeout_s
+        self.url_of = url_of
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         timeout_s = self.timeout_s
+        if self.url_of is not None:
+            requests = requests.withColumn("url", self.url_of(requests))
         out_schema = T.StructType(requests.schema.fields + [
             T.StructField("status", T.IntegerType()), T.StructField("body", T.StringType())])
 
@@ -62,7 +67,8 @@ class HttpTransport:
                 for url in pdf["url"]:
                     try:
                         with urllib.request.urlopen(url, timeout=timeout_s) as resp:
-                            statuses.append(resp.status)
+                            # Non-HTTP schemes (file://, used for replays) carry no status.
+                            statuses.append(resp.status if resp.status is not None else 200)
                             bodies.append(resp.read().decode("utf-8"))
                     except urllib.error.HTTPError as err:
                         statuses.append(err.code)

@@ -231,3 +231,26 @@ def test_each_request_is_made_once(spark, scratch):
     aq_t = CountingTransport(spark, aq_transport(spark, [(1, DAY, 200, body), (2, DAY, 429, {"error": True})]))
     result = ingest.ingest_air_quality(wh, aq_t, RUN, CLOCK)
     assert (result.n_rows, result.skipped, aq_t.calls.value) == (1, [(2, 429)], 2)
+
+
+def test_http_transport_fetches_from_the_executors(spark, scratch):
+    import json as _json
+    import os
+
+    from skyledger.sources.fetch import HttpTransport
+
+    # Response files made up for the test, served through file:// URLs (no network, no server).
+    folder = os.path.join(scratch, "responses")
+    os.makedirs(folder)
+    for city in (1, 2):
+        with open(os.path.join(folder, f"{city}.json"), "w") as f:
+            _json.dump(EXAMPLE, f)
+    wh = warehouse(spark, f"{scratch}/wh")
+    transport = HttpTransport(partitions=2, url_of=lambda r: F.concat(F.lit(f"file://{folder}/"),
+                                                                       r.city_id.cast("string"), F.lit(".json")))
+    added = ingest.ingest_weather(wh, transport, RUN, CLOCK)
+    assert sorted(r.city_id for r in added.collect()) == [1, 2]
+    os.remove(os.path.join(folder, "2.json"))
+    with pytest.raises(FetchError, match=r"\(2, None\)"):
+        ingest.ingest_weather(wh, transport, RUN, CLOCK)
+    assert wh.read("weather_raw").count() == 2

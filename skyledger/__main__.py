@@ -54,7 +54,7 @@ def main(argv=None) -> int:
         wh.init_tables()
     elif args.command == "refresh":
         run_date = args.run_date or dt.date.today()
-        clock = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        clock = dt.datetime.now(dt.timezone.utc)
         weather_t, aq_t = _transports(spark, args, run_date)
         result = refresh.daily_refresh(wh, weather_t, aq_t, run_date, clock)
         for step, outcome in result.outcomes.items():

@@ -46,7 +46,8 @@ def latest_run_date(spark: SparkSession, folder: str) -> dt.date:
 
 
 def run_clock(run_date: dt.date) -> dt.datetime:
-    return dt.datetime(run_date.year, run_date.month, run_date.day, RUN_HOUR, 0, 0)
+    """The run's clock as a UTC-aware instant (a naive value would be read in the local zone)."""
+    return dt.datetime(run_date.year, run_date.month, run_date.day, RUN_HOUR, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def weather_transport(spark: SparkSession, folder: str) -> ResponseTableTransport:

@@ -14,11 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.json import is_json_object, is_json_object_allow_nan
+from skyledger.functions.json import is_json_object, is_json_object_allow_nan, weather_series
 from skyledger.operators import air_quality as aq
 from skyledger.operators import quality
 from skyledger.operators.weather import payload_date_bounds
-from skyledger.functions.json import weather_series
 from skyledger.plans.requests import aq_requests, previous_day, weather_requests
 from skyledger.sources.fetch import FetchError
 from skyledger.sources.warehouse import Warehouse
@@ -32,6 +31,8 @@ class LoadRejected(RuntimeError):
 
 @dataclass
 class LoadResult:
+    """Outcome of an air-quality run: its day, rows loaded, skipped (city, status) and whether it wrote."""
+
     day: dt.date
     n_rows: int
     skipped: list = field(default_factory=list)

@@ -69,9 +69,14 @@ class Warehouse:
         _, _, partition = BASE_TABLES[name]
         rows = conform(df, schemas.TABLES[name])
         if partition:
-            # Rows of one partition value go to few tasks, so each date gets a
-            # few large files; AQE splits a hot date and merges small ones.
-            rows = rows.hint("rebalance", partition)
+            cores = self.spark.sparkContext.defaultParallelism
+            if rows.rdd.getNumPartitions() < cores:
+                # Small input: one writer per core, each writing whole dates.
+                rows = rows.repartition(cores, partition)
+            else:
+                # Rows of one date go to few tasks, so each date gets a few
+                # large files; AQE splits a hot date and merges small ones.
+                rows = rows.hint("rebalance", partition)
         writer = rows.write.mode(mode)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")

@@ -40,17 +40,35 @@ def series_or_empty(series: Column) -> Column:
     return F.coalesce(series, F.array().cast("array<double>"))
 
 
+# Strict JSON: no single quotes, unquoted names, leading zeros, raw control
+# characters or non-numeric numbers. A malformed text lands in the corrupt column.
+_STRICT_CHECK = {
+    "columnNameOfCorruptRecord": "_corrupt",
+    "allowSingleQuotes": "false",
+    "allowUnquotedFieldNames": "false",
+    "allowNumericLeadingZeros": "false",
+    "allowUnquotedControlChars": "false",
+    "allowNonNumericNumbers": "false",
+    "allowComments": "false",
+}
+_WHITE_SPACE = " \t\n\r"
+
+
 def is_json_object(body: Column) -> Column:
-    """True when the text parses as a JSON object (repeated keys allowed).
+    """True when the text is one well-formed JSON object (repeated keys allowed).
 
-    Bare NaN tokens are rejected; use :func:`is_json_object_allow_nan` for
-    bodies whose numbers may be NaN.
+    The strict parse validates the whole document; the parser stops after the
+    first value, so the text must also begin with '{' and end with '}' once
+    white space is trimmed, which rejects trailing garbage.
     """
-    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+    parsed = F.from_json(body, "_corrupt string", _STRICT_CHECK)
+    trimmed = F.btrim(body, F.lit(_WHITE_SPACE))
+    shaped = trimmed.startswith("{") & trimmed.endswith("}")
+    return F.coalesce(parsed.isNotNull() & parsed.getField("_corrupt").isNull() & shaped, F.lit(False))
 
 
 def is_json_object_allow_nan(body: Column) -> Column:
-    """True when the text is a JSON object, accepting bare NaN number tokens.
+    """As :func:`is_json_object`, also accepting bare NaN number tokens.
 
     NaN only occurs as a number token, so replacing the token with 0 outside
     strings keeps the structure and lets the strict parser decide. The

@@ -49,7 +49,9 @@ def zone_day_offsets(raw_weather: DataFrame, dim_city: DataFrame) -> DataFrame:
     """
     span = F.datediff("date_to", "date_from")
     days = F.when(F.abs(span) <= MAX_PAYLOAD_DAYS, F.sequence("date_from", "date_to"))
-    covered = raw_weather.select("city_id", F.explode(days).alias("observed_date"))
+    # Distinct city days first (partially aggregated in each task), so the city
+    # join sees one row per city and day rather than one per payload and day.
+    covered = raw_weather.select("city_id", F.explode(days).alias("observed_date")).distinct()
     zones = dim_city.select("city_id", "timezone")
     pairs = covered.join(zones, "city_id", "inner").select("timezone", "observed_date").distinct()
     start = F.col("observed_date").cast("timestamp_ntz")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
@@ -38,14 +39,18 @@ class Warehouse:
         return self.path(layer, table)
 
     # -- creating -----------------------------------------------------------------
+    def exists(self, name: str) -> bool:
+        """Whether a base table has been created (its folder can be listed)."""
+        try:
+            self.spark.read.schema(schemas.TABLES[name]).parquet(self.base_path(name)).inputFiles()
+            return True
+        except AnalysisException:
+            return False
+
     def init_tables(self) -> None:
         """Create the three base tables empty if they do not exist yet; safe to repeat."""
-        jvm = self.spark.sparkContext._jvm
-        hadoop_conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         for name in BASE_TABLES:
-            path = jvm.org.apache.hadoop.fs.Path(self.base_path(name))
-            fs = path.getFileSystem(hadoop_conf)
-            if not fs.exists(path):
+            if not self.exists(name):
                 self._write(self.spark.createDataFrame([], schemas.TABLES[name]), name, "append")
 
     def import_tables(self, folder: str, names=tuple(BASE_TABLES)) -> None:

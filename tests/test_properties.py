@@ -38,3 +38,22 @@ def test_mart_keys_are_the_union_of_both_feeds(spark, data_dir):
     assert mart_keys.count() == mart_keys.distinct().count() == union.count()
     assert mart_keys.exceptAll(union).count() == 0 and union.exceptAll(mart_keys).count() == 0
     assert mart_keys.filter(F.col("city_id").isNull() | F.col("date").isNull()).count() == 0
+
+
+def test_stored_responses_fail_the_weather_run_of_december_30(spark, data_dir, scratch):
+    import pytest
+
+    from skyledger.plans.entrypoints import run_clock, weather_transport
+    from skyledger.sources.fetch import FetchError
+
+    folder = f"{data_dir}/sf0.001"
+    wh = Warehouse(spark, scratch)
+    wh.import_tables(folder, ("dim_city", "weather_raw"))
+    before = wh.read("weather_raw").count()
+    failing = dt.date(2025, 12, 30)
+    with pytest.raises(FetchError):
+        ingest.ingest_weather(wh, weather_transport(spark, folder).for_run(failing), failing, run_clock(failing))
+    assert wh.read("weather_raw").count() == before
+    fine = dt.date(2025, 12, 31)
+    added = ingest.ingest_weather(wh, weather_transport(spark, folder).for_run(fine), fine, run_clock(fine))
+    assert wh.read("weather_raw").count() == before + added.count() > before

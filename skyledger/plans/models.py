@@ -56,21 +56,24 @@ class Build:
     summary: DataFrame
 
 
-def model_frames(raw_weather: DataFrame, air_quality: DataFrame, dim_city: DataFrame) -> dict:
+def model_frames(raw_weather: DataFrame, air_quality: DataFrame, dim_city: DataFrame,
+                 day_offsets: DataFrame | None = None) -> dict:
     """The six models as DataFrames over the given base tables (no fact snapshot)."""
-    return models_from_hourly(weather.stg_weather_hourly(raw_weather), raw_weather, air_quality, dim_city)
+    return models_from_hourly(weather.stg_weather_hourly(raw_weather), raw_weather, air_quality, dim_city,
+                              day_offsets)
 
 
 def models_from_hourly(hourly: DataFrame, raw_weather: DataFrame, air_quality: DataFrame,
-                       dim_city: DataFrame) -> dict:
+                       dim_city: DataFrame, day_offsets: DataFrame | None = None) -> dict:
     """The six models over given hourly rows, so a build can unpack the payloads once."""
+    if day_offsets is None:
+        day_offsets = timezones.offsets_for_join(raw_weather, dim_city)
     measurements = aq.stg_aq_measurements(air_quality, dim_city)
     observations = weather.daily_rollup(hourly)
     return {
         "stg_weather_hourly": hourly,
         "stg_aq_measurements": measurements,
-        "core_weather_hourly": timezones.core_from_hourly(
-            hourly, dim_city, timezones.offsets_for_join(raw_weather, dim_city)),
+        "core_weather_hourly": timezones.core_from_hourly(hourly, dim_city, day_offsets),
         "stg_weather_observations": observations,
         "fct_weather_daily": observations.withColumnRenamed("precipitation_mm", "total_precip_mm"),
         "mart_city_daily_stats": marts.mart_from_parts(observations, measurements),
@@ -91,13 +94,14 @@ def build_models(warehouse: Warehouse) -> Build:
     and the model tests all read that snapshot instead of re-parsing JSON.
     """
     raw, air, cities = warehouse.read("weather_raw"), warehouse.read("air_quality"), warehouse.read("dim_city")
-    live = model_frames(raw, air, cities)
+    offsets = timezones.offsets_for_join(raw, cities)
+    live = model_frames(raw, air, cities, offsets)
     views = {}
     for model, layer, kind in MODELS:
         if kind == "view":
             views[model] = warehouse.publish_view(layer, model, live[model])
     hourly = warehouse.stage(live["stg_weather_hourly"], "hourly")
-    frames = models_from_hourly(hourly, raw, air, cities)
+    frames = models_from_hourly(hourly, raw, air, cities, offsets)
     frames["fct_weather_daily"] = warehouse.write_table("marts", "fct_weather_daily", frames["fct_weather_daily"])
     spark = warehouse.spark
     rows = [(model, layer, kind, frames[model].count()) for model, layer, kind in MODELS]

@@ -2,8 +2,10 @@
 
 The hourly model's ``observed_ts_utc`` is local wall clock; joining the
 city's zone turns it into the instant (``ts_local``, again named the other
-way round). The conversion is three built-in zone conversions per row, all
-inside whole-stage code generation.
+way round). Zone offsets are computed once per zone and local date, so most
+rows need a single subtraction; only rows on days when the clocks change
+(or outside the stored date bounds) take the full standard-time rule of
+three built-in zone conversions.
 """
 
 from __future__ import annotations

@@ -2,8 +2,9 @@
 
 The hourly unpack is one JSON parse per payload, one ``posexplode`` of the
 time array and positional ``get`` on the measure arrays: no join and no
-shuffle, so it scales with the raw table and streams through whole-stage
-code generation. Daily rollups are one hash aggregate on (city_id, date) with
+shuffle, so it scales with the raw table. The explode, the lookups and the
+label parsing run in generated code; the JSON parse is a built-in
+expression evaluated once per payload just below them. Daily rollups are one hash aggregate on (city_id, date) with
 map-side partial aggregation, so a busy city does not overload one task.
 """
 

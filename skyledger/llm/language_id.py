@@ -130,5 +130,5 @@ def identify_languages(docs: DataFrame, model: KernelModel | None, text_column:
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.string()), pa.array(scores)],
                                                  [*part.schema.names, "found", "score"])
 
-    schema = StructType(inner.schema.fields).add("found", "string").add("score", "double")
+    schema = StructType([*inner.schema.fields]).add("found", "string").add("score", "double")
     return inner.mapInArrow(classify, schema).toDF(*names, lang_name, score_name)

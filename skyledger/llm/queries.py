@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import (chat_format, exact_dedup, language_id, pii, sentencepiece_bpe, token_counts, url_filter,
-                           warc)
+from skyledger.llm import (chat_format, decontamination, exact_dedup, language_id, near_dedup, pii, sentencepiece_bpe,
+                           token_counts, url_filter, warc)
 from skyledger.llm.frames import read_table
 from skyledger.session import new_run_folder
 
@@ -86,3 +86,13 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
               for kind in pii.BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(F.expr(text.format(base)), 256).alias("base_sha256"),
                         F.expr(text.format("spans")).alias("spans"))
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its group of near duplicates and whether it is the one that stays."""
+    return near_dedup.near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+
+
+def leaked_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, with the place and the similarity."""
+    return decontamination.find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))

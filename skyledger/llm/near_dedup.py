@@ -11,9 +11,11 @@ dart that carries its number. Two signatures agree in a coordinate as often as t
 similar, and short and long documents cost about as many darts.
 
 Documents with the same shingles are one class from the start, and only classes are compared.
-Classes that share a band of coordinates meet in a bucket. To avoid all pairs of a large bucket,
-its classes are first compared with its most central one only. Then just those classes that ended
-up in another component than that one are compared with the rest of their bucket.
+Classes that share a band of coordinates meet in a bucket. A bucket of up to nine classes compares
+all its pairs. In a larger one every class is compared with the eight most central ones, those that
+meet the most others over all buckets: copies of one text gather round it, so these few connect
+them, and the work stays in proportion to the bucket. Two classes of a large bucket that resemble
+each other but none of its central ones, in any bucket they share, stay apart.
 
 Ids are integers. Documents of fewer than five words have one shingle. Those without any word, and
 rows with a null id, are in no group with others. Rows that share an id count as one document.
@@ -27,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.session import new_run_folder
@@ -38,6 +40,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 32, 7
 # Time slabs of the darts double in length; the first ends at 2^-16.
 FIRST_SLAB = -16
+# Classes of a bucket that all its others are compared with.
+HUBS = 8
 # Ids that may be broadcast, of 8 bytes each.
 BROADCAST_IDS = 4_000_000
 
@@ -177,8 +181,9 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     shared = met.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(met.join(shared, "bucket"), "members")
     central = members.groupBy("node").agg(F.sum("n").alias("meets"))
-    hubs = members.join(central, "node").groupBy("bucket").agg(F.max(F.struct("meets", "node")).alias("hub")) \
-        .select("bucket", F.col("hub.node").alias("hub"))
+    first = Window.partitionBy("bucket").orderBy(F.desc("meets"), "node")
+    hubs = members.join(central, "node").withColumn("place", F.row_number().over(first)).where(
+        F.col("place") <= HUBS).select("bucket", F.col("node").alias("hub"))
 
     nodes = central.select(F.col("node").alias("doc_id"))
     if nodes.count() <= BROADCAST_IDS:
@@ -186,28 +191,14 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     units = stored(texts.join(nodes, "doc_id", "left_semi").mapInArrow(_list_units, "doc_id long, units array<long>"),
                    "units")
 
-    def links(pairs: DataFrame) -> DataFrame:
-        """Those pairs of nodes (a, b) that reach the similarity."""
-        one = units.select(F.col("doc_id").alias("a"), F.col("units").alias("units_a"))
-        two = units.select(F.col("doc_id").alias("b"), F.col("units").alias("units_b"))
-        both = F.size(F.array_intersect("units_a", "units_b"))
-        return pairs.join(two, "b").join(one, "a").where(
-            both >= similarity * (F.size("units_a") + F.size("units_b") - both)).select("a", "b")
-
-    stars = members.join(hubs, "bucket").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    found = stored(links(stars.distinct()), "star-links")
-    labels = stored(connected_components(found), "star-components")
-
-    # Whoever is in another component than the hub meets all others of the bucket that are.
-    component = F.coalesce("component", "node")
-    placed = members.join(labels, "node", "left").select("bucket", "node", component.alias("component"))
-    main = hubs.withColumnRenamed("hub", "node").join(labels, "node", "left").select("bucket", component.alias("main"))
-    placed = stored(placed.join(main, "bucket"), "placed")
-    apart = placed.where("component != main").select("bucket", F.col("node").alias("a"), F.col("component").alias("own"))
-    rest = apart.join(placed.select("bucket", F.col("node").alias("b"), "component", "main"), "bucket").where(
-        "own != component and (component = main or a < b)").select("a", "b")
-    found = found.unionByName(links(rest.distinct()))
-    labels = connected_components(stored(found, "links"))
+    pairs = members.join(hubs, "bucket").where("node != hub").select(
+        F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+    one = units.select(F.col("doc_id").alias("a"), F.col("units").alias("units_a"))
+    two = units.select(F.col("doc_id").alias("b"), F.col("units").alias("units_b"))
+    both = F.size(F.array_intersect("units_a", "units_b"))
+    links = pairs.join(one, "a").join(two, "b").where(
+        both >= similarity * (F.size("units_a") + F.size("units_b") - both)).select("a", "b")
+    labels = connected_components(stored(links, "links"))
 
     group = F.coalesce("component", "node", "doc_id")
     groups = classes.select("class", "node").join(labels, "node", "left")

@@ -11,8 +11,8 @@ dart that carries its number. Two signatures agree in a coordinate as often as t
 similar, and short and long documents cost about as many darts.
 
 Documents with the same shingles are one class from the start, and only classes are compared.
-Classes that share a band of coordinates meet in a bucket. A bucket of up to nine classes compares
-all its pairs. In a larger one every class is compared with the eight most central ones, those that
+Classes that share a band of coordinates meet in a bucket. A bucket of up to four classes compares
+all its pairs. In a larger one every class is compared with the three most central ones, those that
 meet the most others over all buckets: copies of one text gather round it, so these few connect
 them, and the work stays in proportion to the bucket. Two classes of a large bucket that resemble
 each other but none of its central ones, in any bucket they share, stay apart.
@@ -41,7 +41,7 @@ BANDS, ROWS = 32, 7
 # Time slabs of the darts double in length; the first ends at 2^-16.
 FIRST_SLAB = -16
 # Classes of a bucket that all its others are compared with.
-HUBS = 8
+HUBS = 3
 # Ids that may be broadcast, of 8 bytes each.
 BROADCAST_IDS = 4_000_000
 

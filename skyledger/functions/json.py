@@ -27,6 +27,11 @@ def weather_series(payload: Column) -> Column:
     return F.from_json(payload, schemas.WEATHER_PAYLOAD, _STRICT)
 
 
+def weather_times(payload: Column) -> Column:
+    """The ``hourly.time`` labels alone, so a defect in a measure cannot fail them."""
+    return F.from_json(payload, "hourly struct<time: array<string>>", _STRICT).getField("hourly").getField("time")
+
+
 def aq_series(body: Column) -> Column:
     """Parse an air-quality body into ``hourly`` with the four pollutant series as doubles.
 
@@ -57,14 +62,17 @@ _WHITE_SPACE = " \t\n\r"
 def is_json_object(body: Column) -> Column:
     """True when the text is one well-formed JSON object (repeated keys allowed).
 
-    The strict parse validates the whole document; the parser stops after the
-    first value, so the text must also begin with '{' and end with '}' once
-    white space is trimmed, which rejects trailing garbage.
+    The parser stops after the first value, so the text must also be exactly
+    one element of an array and a whole value of an object. Trailing text
+    breaks one of the two.
     """
+    elements = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", _STRICT_CHECK)
+    wrapped = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "v string, _corrupt string", _STRICT_CHECK)
+    single = (F.size(elements) == 1) & wrapped.getField("_corrupt").isNull()
     parsed = F.from_json(body, "_corrupt string", _STRICT_CHECK)
     trimmed = F.btrim(body, F.lit(_WHITE_SPACE))
     shaped = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.coalesce(parsed.isNotNull() & parsed.getField("_corrupt").isNull() & shaped, F.lit(False))
+    return F.coalesce(parsed.isNotNull() & parsed.getField("_corrupt").isNull() & shaped & single, F.lit(False))
 
 
 def is_json_object_allow_nan(body: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 
-_SUM = "decimal(28,6)"
+_SUM = "decimal(38,18)"
 
 
 def mean_as_double(total: Column, count: Column) -> Column:
@@ -19,13 +19,13 @@ def exact_array_mean(values: Column) -> Column:
     """Exact decimal mean of an array of doubles; NULL for an empty array.
 
     Each double is taken at its shortest decimal text (the cast goes through
-    that text), summed as decimal(28,6) and divided at 16 places, far beyond
-    the 3 places the mean is rounded to, so no false tie can arise.
+    that text), summed and divided at 18 places, far beyond the 3 places the
+    mean is rounded to.
     """
     total = F.aggregate(
         values,
         F.lit(0).cast(_SUM),
-        lambda acc, x: (acc + x.cast(schemas.MEASURE)).cast(_SUM),
+        lambda acc, x: (acc + x.cast(_SUM)).cast(_SUM),
     )
     return F.when(F.size(values) > 0, total / F.size(values).cast("decimal(10,0)"))
 

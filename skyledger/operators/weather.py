@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.json import weather_series
+from skyledger.functions.json import weather_series, weather_times
 from skyledger.functions.numbers import mean_as_double
 from skyledger.functions.time import parse_label
 
@@ -210,7 +210,7 @@ def payload_date_bounds(times, fallback):
 def response_date_bounds(responses: DataFrame) -> DataFrame:
     """Date bounds of each 200 weather response, or its run date when it has no labels."""
     ok = responses.filter(F.col("status") == 200)
-    times = weather_series(F.col("body")).getField("hourly").getField("time")
+    times = weather_times(F.col("body"))
     date_from, date_to = payload_date_bounds(times, F.col("run_date"))
     return ok.select("city_id", "run_date", date_from.alias("date_from"), date_to.alias("date_to"))
 

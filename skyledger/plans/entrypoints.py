@@ -25,7 +25,7 @@ from skyledger.operators import cities, marts, quality, timezones, weather
 from skyledger.plans import ingest, models, refresh, requests
 from skyledger.session import new_run_folder, use_utc
 from skyledger.sources.fetch import FetchError, ResponseTableTransport
-from skyledger.sources.tables import Tables, read_table, scan_sources as _scan_sources
+from skyledger.sources.tables import Tables, read_table, scan_sources as _scan_sources, table_path
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.air_quality import start_upsert_stream
 from skyledger.streaming.weather import start_hourly_stream
@@ -432,6 +432,8 @@ def daily_refresh(spark, folder):
     wh = _warehouse(spark, folder, "daily-refresh", ("dim_city", "weather_raw", "air_quality"))
     result = refresh.daily_refresh(wh, weather_transport(spark, folder).for_run(run_date),
                                    aq_transport(spark, folder), run_date, run_clock(run_date))
+    for step, outcome in result.outcomes.items():
+        _log.info("%s: %s", step, outcome)
     return result.mart
 
 
@@ -444,12 +446,20 @@ def fct_snapshot_drift(spark, folder):
 
 # -- streams -----------------------------------------------------------------------
 
+def _stream_source(spark, folder, name):
+    """Folder and file name filter of a stored table, which may be one file or a folder of part files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return table_path(folder, name), None
+    return folder, f"{name}.parquet"
+
+
 def stream_weather_hourly(spark, folder):
     """Stream the stored raw weather file through the hourly unpack into a sink and read it back."""
     use_utc(spark)
     run = new_run_folder(spark, "stream-weather")
-    query = start_hourly_stream(spark, folder, f"{run}/hourly", f"{run}/checkpoint",
-                                file_glob="weather_raw.parquet")
+    source, file_glob = _stream_source(spark, folder, "weather_raw")
+    query = start_hourly_stream(spark, source, f"{run}/hourly", f"{run}/checkpoint", file_glob=file_glob)
     query.awaitTermination()
     return spark.read.schema(weather.stg_weather_hourly(read_table(spark, folder, "weather_raw")).schema) \
         .parquet(f"{run}/hourly")
@@ -458,7 +468,8 @@ def stream_weather_hourly(spark, folder):
 def stream_air_quality_upserts(spark, folder):
     """Stream the air-quality responses into upserts of air_quality and return the table."""
     wh = _warehouse(spark, folder, "stream-aq", ("dim_city", "air_quality"))
-    query = start_upsert_stream(spark, wh, folder, f"{wh.root}/checkpoint", file_glob="aq_response.parquet")
+    source, file_glob = _stream_source(spark, folder, "aq_response")
+    query = start_upsert_stream(spark, wh, source, f"{wh.root}/checkpoint", file_glob=file_glob)
     query.awaitTermination()
     return wh.read("air_quality")
 

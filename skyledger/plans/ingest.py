@@ -8,13 +8,13 @@ then write. Nothing is collected except failure samples and counts.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.json import is_json_object, is_json_object_allow_nan, weather_series
+from skyledger.functions.json import is_json_object, is_json_object_allow_nan, weather_times
 from skyledger.operators import air_quality as aq
 from skyledger.operators import quality
 from skyledger.operators.weather import payload_date_bounds
@@ -31,16 +31,22 @@ class LoadRejected(RuntimeError):
 
 @dataclass
 class LoadResult:
-    """Outcome of an air-quality run: its day, rows loaded, skipped (city, status) and whether it wrote."""
+    """Outcome of an air-quality run: its day, rows loaded, all skipped cities with their status, and whether it wrote."""
 
     day: dt.date
     n_rows: int
-    skipped: list = field(default_factory=list)
+    skipped: DataFrame
+    n_skipped: int = 0
     written: bool = False
 
 
-def _sample(df: DataFrame, columns: list[str], n: int = 10) -> list:
-    return [tuple(r) for r in df.select(*columns).orderBy(*columns).limit(n).collect()]
+def _refuse(kind: type[Exception], what: str, found: DataFrame) -> None:
+    """Raise if any rows were found. The error holds them all as ``failures``; its text shows the first ten."""
+    first = [tuple(r) for r in found.orderBy(*found.columns).limit(10).collect()]
+    if first:
+        error = kind(f"{what}: {found.count()} in all, the first are {first}")
+        error.failures = found
+        raise error
 
 
 # -- weather ---------------------------------------------------------------------------
@@ -53,15 +59,13 @@ def fetch_weather_strict(warehouse: Warehouse, dim_city: DataFrame, transport) -
     """
     fetched = warehouse.stage(transport.fetch(weather_requests(dim_city)), "weather-fetch")
     bad = fetched.filter(F.col("status").isNull() | (F.col("status") != 200) | ~is_json_object(F.col("body")))
-    failures = _sample(bad, ["city_id", "status"])
-    if failures:
-        raise FetchError(f"weather fetch failed for (city_id, status): {failures}")
+    _refuse(FetchError, "weather fetch failed for (city_id, status)", bad.select("city_id", "status"))
     return fetched.select("city_id", "status", "body")
 
 
 def weather_batch(fetched: DataFrame, run_date: dt.date, clock: dt.datetime) -> DataFrame:
     """Raw weather rows for fetched bodies: clock, city, date bounds and the body unchanged."""
-    times = weather_series(F.col("body")).getField("hourly").getField("time")
+    times = weather_times(F.col("body"))
     date_from, date_to = payload_date_bounds(times, F.lit(run_date))
     return fetched.select(
         F.lit(clock).cast("timestamp").alias("ingest_ts"), "city_id",
@@ -70,9 +74,8 @@ def weather_batch(fetched: DataFrame, run_date: dt.date, clock: dt.datetime) ->
 
 def check_weather_batch(batch: DataFrame, dim_city: DataFrame) -> None:
     """Required columns and city references of a raw weather batch; raises on violation."""
-    found = _sample(quality.write_violations(batch, "weather_raw", dim_city), ["check", "detail", "n"])
-    if found:
-        raise LoadRejected(f"weather batch rejected: {found}")
+    found = quality.write_violations(batch, "weather_raw", dim_city).select("check", "detail", "n")
+    _refuse(LoadRejected, "weather batch rejected", found)
 
 
 def ingest_weather(warehouse: Warehouse, transport, run_date: dt.date, clock: dt.datetime) -> DataFrame:
@@ -119,9 +122,7 @@ def fetch_aq_skip_errors(warehouse: Warehouse, dim_city: DataFrame, transport, d
     fetched = warehouse.stage(transport.fetch(requests), "aq-fetch")
     fatal = fetched.filter(F.col("status").isNull()
                            | ((F.col("status") == 200) & ~is_json_object_allow_nan(F.col("body"))))
-    failures = _sample(fatal, ["city_id", "status"])
-    if failures:
-        raise FetchError(f"air-quality fetch failed for (city_id, status): {failures}")
+    _refuse(FetchError, "air-quality fetch failed for (city_id, status)", fatal.select("city_id", "status"))
     ok = F.col("status") == 200
     return fetched.select(
         "city_id", F.col("date").alias("day"), "status", ok.alias("ok"),
@@ -130,9 +131,8 @@ def fetch_aq_skip_errors(warehouse: Warehouse, dim_city: DataFrame, transport, d
 
 def check_aq_rows(rows: DataFrame, dim_city: DataFrame) -> None:
     """Required columns, unique keys and city references of air-quality rows; raises on violation."""
-    found = _sample(quality.write_violations(rows, "air_quality", dim_city, tuple(AQ_KEY)), ["check", "detail", "n"])
-    if found:
-        raise LoadRejected(f"air-quality rows rejected: {found}")
+    found = quality.write_violations(rows, "air_quality", dim_city, tuple(AQ_KEY)).select("check", "detail", "n")
+    _refuse(LoadRejected, "air-quality rows rejected", found)
 
 
 def merge_air_quality(stored: DataFrame, batch: DataFrame, clock) -> DataFrame:
@@ -190,12 +190,12 @@ def ingest_air_quality(warehouse: Warehouse, transport, run_date: dt.date, clock
     day = previous_day(run_date)
     dim_city = warehouse.read("dim_city")
     fetched = fetch_aq_skip_errors(warehouse, dim_city, transport, day)
-    skipped = _sample(fetched.filter(~F.col("ok")), ["city_id", "status"], n=1000)
+    skipped = fetched.filter(~F.col("ok")).select("city_id", "status")
     responses = fetched.filter(F.col("ok")).select("city_id", "day", "status", "body")
     batch = warehouse.stage(aq.daily_batch(responses), "aq-daily")
     n_rows = batch.count()
     written = upsert_air_quality(warehouse, batch, clock) if n_rows else False
-    return LoadResult(day=day, n_rows=n_rows, skipped=skipped, written=written)
+    return LoadResult(day=day, n_rows=n_rows, skipped=skipped, n_skipped=skipped.count(), written=written)
 
 
 def aq_batch_for_run(warehouse: Warehouse, transport, run_date: dt.date) -> DataFrame:

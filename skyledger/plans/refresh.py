@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from skyledger.operators import weather
 from skyledger.plans import ingest, models
 from skyledger.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass
 class RefreshResult:
@@ -30,12 +33,12 @@ def daily_refresh(warehouse: Warehouse, weather_transport, aq_transport,
     try:
         ingest.ingest_weather(warehouse, weather_transport, run_date, clock)
         outcomes["ingest_weather"] = "ok"
-    except (ingest.FetchError, ingest.LoadRejected) as err:
+    except Exception as err:  # whatever stops one load must not stop the other
         outcomes["ingest_weather"] = f"failed: {err}"
     try:
         result = ingest.ingest_air_quality(warehouse, aq_transport, run_date, clock)
-        outcomes["ingest_air_quality"] = f"ok: {result.n_rows} rows for {result.day}, skipped {result.skipped}"
-    except (ingest.FetchError, ingest.LoadRejected) as err:
+        outcomes["ingest_air_quality"] = f"ok: {result.n_rows} rows for {result.day}, skipped {result.n_skipped} cities"
+    except Exception as err:  # whatever stops one load must not stop the other
         outcomes["ingest_air_quality"] = f"failed: {err}"
     build = models.build_models(warehouse)
     outcomes["build_models"] = "ok"
@@ -73,7 +76,7 @@ def fct_snapshot_drift(warehouse: Warehouse, weather_transport, run_date: dt.dat
     stored = models.publish_table(warehouse, warehouse.read("weather_raw"))
     try:
         ingest.ingest_weather(warehouse, weather_transport, run_date, clock)
-    except (ingest.FetchError, ingest.LoadRejected):
-        pass
+    except Exception as err:  # the table then still stands against the rows before the load
+        _log.warning("weather load failed: %s", err)
     live = weather.stg_weather_observations(warehouse.read("weather_raw"))
     return snapshot_drift(stored, live)

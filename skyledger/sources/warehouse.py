@@ -30,6 +30,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.views: set[str] = set()
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -88,6 +89,8 @@ class Warehouse:
         if partition:
             writer = writer.partitionBy(partition)
         writer.parquet(self.base_path(name))
+        for view in self.views:  # published views list their files anew
+            self.spark.catalog.refreshTable(view)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows without touching stored files."""
@@ -121,4 +124,5 @@ class Warehouse:
         """Expose a model as a session view named ``<layer>_<model>``."""
         name = f"{layer}_{model}"
         df.createOrReplaceTempView(name)
+        self.views.add(name)
         return name

@@ -14,6 +14,10 @@ CASES = [
     ("{'a':1}", False, False),
     ('{a:1}', False, False),
     ('{"a":1} x', False, False),
+    ('{"a":1} x}', False, False),
+    ('{"a":1}}', False, False),
+    ('{"a":1}{"b":2}', False, False),
+    ('{"a":1},{"b":2}', False, False),
     ('{"a":[1,2,]}', False, False),
     ('{"a":01}', False, False),
     ('{"a":"x\ty"}', False, False),          # raw control character inside a string

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import EXAMPLE, aq_responses, aq_rows, dim, weather_responses
-from skyledger.plans import ingest, models, refresh
+from skyledger.plans import entrypoints, ingest, models, refresh
 from skyledger.sources.fetch import FetchError, ResponseTableTransport
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.air_quality import start_upsert_stream
@@ -113,7 +113,7 @@ def test_aq_load_skips_http_errors_and_fails_on_timeouts(spark, scratch):
     body = {"hourly": {"pm2_5": [10.0, None, 11.0, 11.0], "pm10": [0.0, 0.0], "ozone": [None, None]}}
     t = aq_transport(spark, [(1, DAY, 200, body), (2, DAY, 500, {"error": True}), (3, DAY, 200, body)])
     result = ingest.ingest_air_quality(wh, t, RUN, CLOCK)
-    assert (result.n_rows, result.skipped) == (2, [(2, 500)])
+    assert (result.n_rows, result.skipped.collect()) == (2, [(2, 500)])
     assert sorted((r.city_id, r.parameter, r.value) for r in wh.read("air_quality").collect()) == [
         (1, "pm10", D("0")), (1, "pm25", D("10.667"))]
     again = ingest.ingest_air_quality(wh, t, RUN, CLOCK)
@@ -140,6 +140,7 @@ def test_views_follow_loads_and_the_table_waits_for_a_rebuild(spark, scratch):
     t = weather_transport(spark, [(1, RUN, 200, EXAMPLE), (2, RUN, 200, EXAMPLE)])
     drift = refresh.fct_snapshot_drift(wh, t, RUN, CLOCK)
     assert drift.count() == 4 and drift.filter("in_table").count() == 0
+    assert spark.table(build.views["stg_weather_observations"]).count() == 4
     build = models.build_models(wh)
     assert spark.table(build.views["stg_weather_observations"]).count() == 4
     assert wh.read_table("marts", "fct_weather_daily", build.models["fct_weather_daily"].schema).count() == 4
@@ -230,7 +231,7 @@ def test_each_request_is_made_once(spark, scratch):
     body = {"hourly": {"pm10": [4]}}
     aq_t = CountingTransport(spark, aq_transport(spark, [(1, DAY, 200, body), (2, DAY, 429, {"error": True})]))
     result = ingest.ingest_air_quality(wh, aq_t, RUN, CLOCK)
-    assert (result.n_rows, result.skipped, aq_t.calls.value) == (1, [(2, 429)], 2)
+    assert (result.n_rows, result.skipped.collect(), aq_t.calls.value) == (1, [(2, 429)], 2)
 
 
 def test_http_transport_fetches_from_the_executors(spark, scratch):
@@ -254,3 +255,18 @@ def test_http_transport_fetches_from_the_executors(spark, scratch):
     with pytest.raises(FetchError, match=r"\(2, None\)"):
         ingest.ingest_weather(wh, transport, RUN, CLOCK)
     assert wh.read("weather_raw").count() == 2
+
+
+def test_a_measure_that_is_no_number_still_lands(spark, scratch):
+    wh = warehouse(spark, scratch)
+    odd = {"hourly": {"time": ["2025-11-10T00:00"], "temperature_2m": ["n/a"]}}
+    t = weather_transport(spark, [(1, RUN, 200, odd), (2, RUN, 200, EXAMPLE)])
+    assert ingest.ingest_weather(wh, t, RUN, CLOCK).filter("date_from = '2025-11-10'").count() >= 1
+
+
+def test_streams_read_a_table_of_several_files(spark, data_dir, scratch):
+    for name in ("weather_raw", "aq_response", "air_quality", "dim_city"):
+        table = spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet")
+        table.repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for stream in (entrypoints.stream_weather_hourly, entrypoints.stream_air_quality_upserts):
+        assert stream(spark, scratch).count() == stream(spark, f"{data_dir}/sf0.001").count() > 0

@@ -12,10 +12,10 @@ similar, and short and long documents cost about as many darts.
 
 Documents with the same shingles are one class from the start, and only classes are compared.
 Classes that share a band of coordinates meet in a bucket. A bucket of up to four classes compares
-all its pairs. In a larger one every class is compared with the three most central ones, those that
-meet the most others over all buckets: copies of one text gather round it, so these few connect
-them, and the work stays in proportion to the bucket. Two classes of a large bucket that resemble
-each other but none of its central ones, in any bucket they share, stay apart.
+all its pairs. In a larger one every class is first compared with the three most central ones, those
+that meet the most others over all buckets: copies of one text gather round it, so these few connect
+most of them. Classes that are still apart from the largest component of their bucket are then
+compared with all others there, in cells of bounded size, so no link that joins two groups is missed.
 
 Ids are integers. Documents of fewer than five words have one shingle. Those without any word, and
 rows with a null id, are in no group with others. Rows that share an id count as one document.
@@ -42,6 +42,8 @@ BANDS, ROWS = 32, 7
 FIRST_SLAB = -16
 # Classes of a bucket that all its others are compared with.
 HUBS = 3
+# Classes, and units of all their shingles, that one side of a cell holds on average.
+CELL_CLASSES, CELL_UNITS = 1_000, 1_000_000
 # Ids that may be broadcast, of 8 bytes each.
 BROADCAST_IDS = 4_000_000
 
@@ -188,8 +190,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     nodes = central.select(F.col("node").alias("doc_id"))
     if nodes.count() <= BROADCAST_IDS:
         nodes = F.broadcast(nodes)
-    units = stored(texts.join(nodes, "doc_id", "left_semi").mapInArrow(_list_units, "doc_id long, units array<long>"),
-                   "units")
+    units = texts.join(nodes, "doc_id", "left_semi").mapInArrow(_list_units, "doc_id long, units array<long>")
+    units = stored(units.withColumn("size", F.size("units")), "units")
 
     pairs = members.join(hubs, "bucket").where("node != hub").select(
         F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
@@ -200,13 +202,73 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         both >= similarity * (F.size("units_a") + F.size("units_b") - both)).select("a", "b")
     labels = connected_components(stored(links, "links"))
 
-    group = F.coalesce("component", "node", "doc_id")
-    groups = classes.select("class", "node").join(labels, "node", "left")
+    large = members.where(F.col("n") > HUBS + 1).select("bucket", "node").join(labels, "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
+    bridges = connected_components(stored(_bridges(large, units, similarity), "bridges")).select(
+        F.col("node").alias("component"), F.col("component").alias("joined"))
+    groups = classes.select("class", "node").join(labels, "node", "left").withColumn(
+        "component", F.coalesce("component", "node")).join(bridges, "component", "left")
+
+    group = F.coalesce("joined", "component", "doc_id")
     return signed.select("doc_id", "class").join(groups, "class", "left").select(
         F.col("doc_id").alias(id_column), group.alias("group_id"),
         F.coalesce(F.col("doc_id") == group, F.lit(True)).alias("kept"))
 
 
+def _bridges(members: DataFrame, units: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between components that have similar classes in a bucket of members (bucket, node, component).
+
+    The classes outside the largest component of a bucket ask all classes of it. Both sides are dealt
+    over parts, and a cell compares one part of each, so a hot bucket spreads over many tasks.
+    """
+    sized = members.join(units.select(F.col("doc_id").alias("node"), "size"), "node")
+    by_size = F.struct("classes", "component")
+    buckets = sized.groupBy("bucket", "component").agg(F.count("*").alias("classes"), F.sum("size").alias("size")) \
+        .groupBy("bucket").agg(
+            F.max_by("component", by_size).alias("largest"), F.sum("classes").alias("n"), F.sum("size").alias("size"),
+            (F.sum("classes") - F.max("classes")).alias("asking"),
+            (F.sum("size") - F.max_by("size", by_size)).alias("asking_size")).where("asking > 0")
+    parts = f"cast(ceil(greatest({{}} / {CELL_CLASSES}, {{}} / {CELL_UNITS})) as int)"
+    buckets = buckets.select("bucket", "largest", F.expr(parts.format("asking", "asking_size")).alias("askers"),
+                             F.expr(parts.format("n", "size")).alias("asked"))
+    cells = F.expr("""concat(
+        transform(sequence(0, askers - 1), i -> struct(i as row, pmod(hash(node), asked) as part, false as asks)),
+        if(component = largest, array(),
+           transform(sequence(0, asked - 1), i -> struct(pmod(hash(node), askers) as row, i as part, true as asks))))""")
+    dealt = members.join(buckets, "bucket").select("bucket", "node", "component", F.explode(cells).alias("cell")).select(
+        "bucket", "node", "component", "cell.*")
+
+    def compare(cell: pa.Table) -> pa.Table:
+        return _similar_components(cell, similarity)
+
+    return dealt.join(units.select(F.col("doc_id").alias("node"), "units"), "node").groupBy(
+        "bucket", "row", "part").applyInArrow(compare, "a long, b long").distinct()
+
+
+def _similar_components(cell: pa.Table, similarity: float) -> pa.Table:
+    """The pairs of components between which an asking class of the cell resembles an asked one."""
+    asks = cell["asks"].to_numpy()
+    component = cell["component"].to_numpy()
+    lists = cell["units"].combine_chunks()
+    sizes = lists.value_lengths().to_numpy()
+    vocabulary, codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    held = np.zeros(len(vocabulary), np.int32)
+    found = set()
+    for asker in np.flatnonzero(asks):
+        own = codes[starts[asker]:starts[asker] + sizes[asker]]
+        least, most = np.minimum(sizes, len(own)), np.maximum(sizes, len(own))
+        others = ~asks & (component != component[asker]) & (least >= similarity * most)
+        if others.any():
+            held[own] = 1
+            both = np.add.reduceat(held[codes], starts)
+            held[own] = 0
+            alike = others & (both >= similarity * (sizes + len(own) - both))
+            found.update((int(component[asker]), other) for other in component[alike].tolist())
+    pairs = sorted({(min(pair), max(pair)) for pair in found})
+    return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Node and component (its smallest node) for every node of the links (a, b).
 

@@ -76,7 +76,10 @@ def edited(words, count, seed):
     return " ".join(words)
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("hubs, cell", [(3, 1000), (0, 4)])  # without central classes, small cells compare all
+def test_near_duplicates_match_brute_force(spark, monkeypatch, hubs, cell):
+    monkeypatch.setattr(near_dedup, "HUBS", hubs)
+    monkeypatch.setattr(near_dedup, "CELL_CLASSES", cell)
     bases = [[f"w{b}x{n}" for n in range(200)] for b in range(8)]
     texts = ["", None, "!!!", "one two"] + [edited(b, n % 6, n) for b in bases for n in range(12)]
 

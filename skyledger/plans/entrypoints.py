@@ -72,10 +72,12 @@ def aq_transport(spark: SparkSession, folder: str) -> ResponseTableTransport:
     return ResponseTableTransport(read_table(spark, folder, "aq_response"), {"city_id": "city_id", "date": "day"})
 
 
-def _warehouse(spark: SparkSession, folder: str, name: str, tables=("dim_city",)) -> Warehouse:
+def _warehouse(spark: SparkSession, folder: str, name: str, tables=("dim_city",), in_place=()) -> Warehouse:
+    """A fresh warehouse with copies of some tables, and others read in place."""
     use_utc(spark)
     wh = Warehouse(spark, new_run_folder(spark, name))
     wh.import_tables(folder, tables)
+    wh.attach_tables(folder, in_place)
     wh.init_tables()
     return wh
 
@@ -142,7 +144,9 @@ def weather_observations_latest(spark, folder):
 
 
 def fct_weather_daily(spark, folder):
-    return weather.fct_weather_daily(_tables(spark, folder).weather_raw)
+    """The daily fact table, stored in the marts layer and read back."""
+    wh = Warehouse(spark, new_run_folder(spark, "fct-weather"))
+    return models.publish_table(wh, _tables(spark, folder).weather_raw)
 
 
 def daily_means(spark, folder):
@@ -317,8 +321,9 @@ def check_city_references(spark, folder):
 
 
 def model_not_null_report(spark, folder):
-    t = _tables(spark, folder)
-    return models.model_not_null_report(models.model_frames(t.weather_raw, t.air_quality, t.dim_city))
+    """The not-null assertions over the models of a finished build."""
+    wh = _warehouse(spark, folder, "not-null-report", in_place=("weather_raw", "air_quality"))
+    return models.model_not_null_report(models.build_models(wh).models)
 
 
 # -- fetches -----------------------------------------------------------------------
@@ -350,14 +355,14 @@ def fetch_json_skip_errors(spark, folder):
 def ingest_weather(spark, folder):
     """The rows one weather run appends (raises when the run fails)."""
     run_date = latest_run_date(spark, folder)
-    wh = _warehouse(spark, folder, "ingest-weather", ("dim_city", "weather_raw"))
+    wh = _warehouse(spark, folder, "ingest-weather", in_place=("weather_raw",))
     return ingest.ingest_weather(wh, weather_transport(spark, folder).for_run(run_date), run_date,
                                  run_clock(run_date))
 
 
 def append_raw_weather(spark, folder):
     run_date = latest_run_date(spark, folder)
-    wh = _warehouse(spark, folder, "append-weather", ("dim_city", "weather_raw"))
+    wh = _warehouse(spark, folder, "append-weather", in_place=("weather_raw",))
     return ingest.append_raw_weather(wh, read_table(spark, folder, "weather_response"), run_date,
                                      run_clock(run_date))
 
@@ -418,7 +423,7 @@ def build_models(spark, folder):
     A failed assertion is logged as the job's failure; the models stay
     published and the build summary is still returned.
     """
-    wh = _warehouse(spark, folder, "build-models", ("dim_city", "weather_raw", "air_quality"))
+    wh = _warehouse(spark, folder, "build-models", in_place=("weather_raw", "air_quality"))
     build = models.build_models(wh)
     try:
         models.run_model_tests(build.models)
@@ -429,7 +434,7 @@ def build_models(spark, folder):
 
 def daily_refresh(spark, folder):
     run_date = latest_run_date(spark, folder)
-    wh = _warehouse(spark, folder, "daily-refresh", ("dim_city", "weather_raw", "air_quality"))
+    wh = _warehouse(spark, folder, "daily-refresh", ("dim_city", "air_quality"), ("weather_raw",))
     result = refresh.daily_refresh(wh, weather_transport(spark, folder).for_run(run_date),
                                    aq_transport(spark, folder), run_date, run_clock(run_date))
     for step, outcome in result.outcomes.items():
@@ -439,7 +444,7 @@ def daily_refresh(spark, folder):
 
 def fct_snapshot_drift(spark, folder):
     run_date = latest_run_date(spark, folder)
-    wh = _warehouse(spark, folder, "snapshot-drift", ("dim_city", "weather_raw"))
+    wh = _warehouse(spark, folder, "snapshot-drift", in_place=("weather_raw",))
     return refresh.fct_snapshot_drift(wh, weather_transport(spark, folder).for_run(run_date), run_date,
                                       run_clock(run_date))
 

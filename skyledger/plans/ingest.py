@@ -162,21 +162,21 @@ def merge_air_quality(stored: DataFrame, batch: DataFrame, clock) -> DataFrame:
 def upsert_air_quality(warehouse: Warehouse, batch: DataFrame, clock) -> bool:
     """Upsert a daily batch on (city_id, date, parameter), rewriting only touched dates.
 
-    Returns False and writes nothing for an empty batch. The merged rows are
-    checked before the write; a key repeated in the batch is repeated in
-    them, so it is refused there.
+    Returns False and writes nothing for an empty batch. Only the batch is
+    checked: a stored row of a city that is gone does not block later loads.
     """
     staged_batch = warehouse.stage(batch, "aq-batch")
     if staged_batch.isEmpty():
         return False
     dim_city = warehouse.read("dim_city")
+    new_rows = merge_air_quality(warehouse.read("air_quality").limit(0), staged_batch, clock)
+    check_aq_rows(new_rows, dim_city)
     # The distinct dates of one batch are a handful of calendar days; listing
     # them lets the read prune to those partitions.
     dates = [r[0] for r in staged_batch.select("date").distinct().collect()]
     stored = warehouse.read("air_quality").filter(F.col("date").isin(dates))
-    merged = warehouse.stage(merge_air_quality(stored, staged_batch, clock), "aq-merged")
-    check_aq_rows(merged, dim_city)
-    warehouse.overwrite_partitions("air_quality", merged)
+    # Old files of a date go only once all its new ones are written, so the merge can read them.
+    warehouse.overwrite_partitions("air_quality", merge_air_quality(stored, staged_batch, clock))
     return True
 
 

@@ -31,6 +31,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.views: set[str] = set()
+        self.attached: dict[str, str] = {}
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -43,7 +44,7 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         """Whether a base table has been created (its folder can be listed)."""
         try:
-            self.spark.read.schema(schemas.TABLES[name]).parquet(self.base_path(name)).inputFiles()
+            self.spark.read.schema(schemas.TABLES[name]).parquet(self.base_path(name))
             return True
         except AnalysisException:
             return False
@@ -59,6 +60,13 @@ class Warehouse:
         for name in names:
             self._write(read_table(self.spark, folder, name), name, "append")
 
+    def attach_tables(self, folder: str, names) -> None:
+        """Read stored tables of an exported folder in place, followed by what is appended here.
+
+        Nothing is copied. Attached tables can be appended to, but their partitions can't be replaced.
+        """
+        self.attached |= dict.fromkeys(names, folder)
+
     # -- reading ------------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
         """A base table with its declared schema and column order.
@@ -68,6 +76,8 @@ class Warehouse:
         """
         schema = schemas.TABLES[name]
         df = conform(self.spark.read.schema(schema).parquet(self.base_path(name)), schema)
+        if name in self.attached:
+            df = read_table(self.spark, self.attached[name], name).unionByName(df)
         return spread(df, PAYLOAD_TABLES[name]) if name in PAYLOAD_TABLES else df
 
     # -- writing ------------------------------------------------------------------
@@ -75,14 +85,9 @@ class Warehouse:
         _, _, partition = BASE_TABLES[name]
         rows = conform(df, schemas.TABLES[name])
         if partition:
-            cores = self.spark.sparkContext.defaultParallelism
-            if rows.rdd.getNumPartitions() < cores:
-                # Small input: one writer per core, each writing whole dates.
-                rows = rows.repartition(cores, partition)
-            else:
-                # Rows of one date go to few tasks, so each date gets a few
-                # large files; AQE splits a hot date and merges small ones.
-                rows = rows.hint("rebalance", partition)
+            # Rows of one date go to few tasks, so each date gets a few
+            # large files; AQE splits a hot date and merges small ones.
+            rows = rows.hint("rebalance", partition)
         writer = rows.write.mode(mode)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -98,6 +103,8 @@ class Warehouse:
 
     def overwrite_partitions(self, name: str, df: DataFrame) -> None:
         """Replace exactly the partitions present in ``df``; others stay as they are."""
+        if name in self.attached:
+            raise ValueError(f"{name} is read in place; import it to replace partitions")
         self._write(df, name, "overwrite", dynamic=True)
 
     def stage(self, df: DataFrame, label: str) -> DataFrame:

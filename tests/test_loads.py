@@ -270,3 +270,25 @@ def test_streams_read_a_table_of_several_files(spark, data_dir, scratch):
         table.repartition(3).write.parquet(f"{scratch}/{name}.parquet")
     for stream in (entrypoints.stream_weather_hourly, entrypoints.stream_air_quality_upserts):
         assert stream(spark, scratch).count() == stream(spark, f"{data_dir}/sf0.001").count() > 0
+
+
+def test_a_stored_row_of_an_unknown_city_does_not_block_loads(spark, scratch):
+    wh = warehouse(spark, scratch)
+    wh.append("air_quality", aq_rows(spark, [(OLD_TS, 99, DAY, "pm10", D("7"), "µg/m³", "import")]))
+    batch = spark.createDataFrame([(1, DAY, "pm10", D("5"), "µg/m³")],
+                                  "city_id bigint, date date, parameter string, value decimal(18,6), unit string")
+    assert ingest.upsert_air_quality(wh, batch, CLOCK)
+    assert sorted(r.city_id for r in wh.read("air_quality").collect()) == [1, 99]
+
+
+def test_a_weather_load_stores_only_its_batch(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    given = spark.read.parquet(f"{folder}/weather_raw.parquet").count()
+    loaded = entrypoints.append_raw_weather(spark, folder)
+    own = [path for path in loaded.inputFiles() if "append-weather" in path]
+    assert 0 < spark.read.parquet(*own).count() == loaded.count() - given
+
+
+def test_the_fact_table_is_stored(spark, data_dir):
+    fact = entrypoints.fct_weather_daily(spark, f"{data_dir}/sf0.001")
+    assert all("/marts/fct_weather_daily/" in path for path in fact.inputFiles())

@@ -98,8 +98,12 @@ def learn(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "te
     rows = labelled.select(F.xxhash64(id_column).alias("order"), F.col(text_column).alias("text"),
                            F.col(lang_column).alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.length("text") <= sample_chars))
+    # Ranking the bare hashes first finds where each language's sample ends, so only its texts are moved.
+    last = rows.select("lang", "order").withColumn(
+        "place", F.row_number().over(Window.partitionBy("lang").orderBy("order"))).where(
+        F.col("place") <= per_language).groupBy("lang").agg(F.max("order").alias("last"))
     first = Window.partitionBy("lang").orderBy("order", "text")
-    sample = rows.withColumn("place", F.row_number().over(first)).where(F.col("place") <= per_language) \
+    sample = rows.join(F.broadcast(last), "lang").where("order <= last").withColumn("place", F.row_number().over(first)).where(F.col("place") <= per_language) \
         .orderBy("lang", "place").collect()
     return fit([row.text for row in sample], [row.lang for row in sample]) if sample else None
 

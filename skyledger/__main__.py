@@ -2,11 +2,13 @@
 
     python -m skyledger init    --warehouse ROOT [--import-from FOLDER]
     python -m skyledger refresh --warehouse ROOT --run-date 2025-12-31 [--responses FOLDER]
-    python -m skyledger build   --warehouse ROOT
+    python -m skyledger build   --warehouse ROOT [--mart-to FOLDER]
     python -m skyledger seed    --warehouse ROOT --batch FOLDER
 
 ``--responses`` replays stored responses (``weather_response.parquet`` and
 ``aq_response.parquet`` in FOLDER) instead of calling the services.
+``--mart-to`` also writes the daily mart, as Parquet, to a folder that does not
+exist yet; ``refresh`` takes it too. Views end with the command, the folder stays.
 """
 
 from __future__ import annotations
@@ -38,6 +40,7 @@ def main(argv=None) -> int:
     parser.add_argument("--run-date", type=dt.date.fromisoformat)
     parser.add_argument("--responses")
     parser.add_argument("--batch")
+    parser.add_argument("--mart-to")
     parser.add_argument("--fetch-partitions", type=int, default=16)
     parser.add_argument("--master")
     args = parser.parse_args(argv)
@@ -59,15 +62,21 @@ def main(argv=None) -> int:
         result = refresh.daily_refresh(wh, weather_t, aq_t, run_date, clock)
         for step, outcome in result.outcomes.items():
             print(f"{step}: {outcome}")
+        if args.mart_to:
+            result.mart.write.parquet(args.mart_to)
         return 0 if all(o.startswith("ok") for o in result.outcomes.values()) else 1
     elif args.command == "build":
         build = models.build_models(wh)
         build.summary.show(truncate=False)
+        if args.mart_to:
+            build.models["mart_city_daily_stats"].write.parquet(args.mart_to)
         try:
             models.run_model_tests(build.models)
         except models.AssertionsFailed as err:
             print(err, file=sys.stderr)
             return 1
+        finally:
+            wh.drop_staged()
     elif args.command == "seed":
         from skyledger.plans.cities import load_cities
         from skyledger.sources.tables import read_table

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 LABEL_FORMAT = "yyyy-MM-dd'T'HH:mm"
 
 
-
 def _probe():
     """Three hours: longer than any clock change, shorter than the gap between two."""
     return F.expr("INTERVAL '3' HOUR")
@@ -71,6 +70,12 @@ def standard_offset_seconds(wall_clock: Column, zone: Column) -> Column:
     return wall_seconds(wall_clock) - wall_seconds(_chosen_utc_wall(wall_clock, zone))
 
 
+def day_edge_offsets(date: Column, zone: Column) -> tuple[Column, Column]:
+    """Offsets at the first minute of a local date and of the next; equal unless the clocks change that day."""
+    return (standard_offset_seconds(date.cast("timestamp_ntz"), zone).alias("offset_start"),
+            standard_offset_seconds(F.date_add(date, 1).cast("timestamp_ntz"), zone).alias("offset_end"))
+
+
 def instant_from_offset(wall_clock: Column, offset_seconds: Column) -> Column:
     """The instant of a wall clock whose zone offset is already known."""
     return F.timestamp_seconds(wall_seconds(wall_clock) - offset_seconds)

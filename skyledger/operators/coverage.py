@@ -10,40 +10,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.time import clock_change_kind
+from skyledger.functions.time import clock_change_kind, day_edge_offsets
 from skyledger.operators import weather
 
 
-def expected_hour_labels(zone_days: DataFrame) -> DataFrame:
-    """For distinct (timezone, observed_date): how many whole-hour wall clocks exist that day.
+def expected_hour_labels(date: Column, zone: Column) -> Column:
+    """How many whole-hour wall clocks a local date has in a zone.
 
     23 on the day clocks spring forward by an hour, 24 otherwise (a repeated
-    hour is still one label). Evaluated on the small zone-day table only.
+    hour is still one label). Hours are looked at one by one only on days when
+    the clocks change.
     """
-    hours = zone_days.select("timezone", "observed_date", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h"))
-    wall = F.timestamp_add("HOUR", F.col("h"), F.col("observed_date").cast("timestamp_ntz"))
-    exists = F.coalesce(clock_change_kind(wall, F.col("timezone")) != "skipped", F.lit(True))
-    return hours.groupBy("timezone", "observed_date").agg(F.count_if(exists).alias("expected_labels"))
+    def exists(hour):
+        wall = F.timestamp_add("HOUR", hour, date.cast("timestamp_ntz"))
+        return F.coalesce(clock_change_kind(wall, zone) != "skipped", F.lit(True))
+
+    start, end = day_edge_offsets(date, zone)
+    hours = F.sequence(F.lit(0), F.lit(23))
+    return F.when(start == end, F.lit(24)).otherwise(F.size(F.filter(hours, exists))).cast("bigint")
 
 
 def hourly_completeness(raw_weather: DataFrame, dim_city: DataFrame) -> DataFrame:
     """Per city and local date: hourly rows, distinct labels, expected labels and missing labels.
 
-    Counts are partial hash aggregates on (city_id, date); the expected
-    counts are computed per distinct zone and date and joined back (a table
-    of at most one row per zone and calendar day).
+    The payloads are unpacked once, into partial hash aggregates on (city_id, date).
     """
     hourly = weather.stg_weather_hourly(raw_weather)
     per_day = hourly.groupBy("city_id", "observed_date").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct(F.when(F.minute("observed_ts_utc") == 0, F.col("observed_ts_utc"))).alias("n_labels"))
     zoned = per_day.join(dim_city.select("city_id", "timezone"), "city_id", "inner")
-    expected = expected_hour_labels(zoned.select("timezone", "observed_date").distinct())
-    return (zoned.join(expected, ["timezone", "observed_date"], "inner")
+    return (zoned.withColumn("expected_labels", expected_hour_labels(F.col("observed_date"), F.col("timezone")))
             .select("city_id", F.col("observed_date").alias("date"), "n_rows", "n_labels", "expected_labels",
                     F.greatest(F.col("expected_labels") - F.col("n_labels"), F.lit(0)).cast("bigint")
                     .alias("missing_labels")))

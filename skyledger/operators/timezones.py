@@ -10,11 +10,12 @@ three built-in zone conversions.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.time import (clock_change_kind, instant_from_offset, standard_offset_seconds,
-                                      wall_clock_to_instant)
+from skyledger.functions.time import clock_change_kind, day_edge_offsets, instant_from_offset, wall_clock_to_instant
 from skyledger.operators import weather
 
 CORE_COLUMNS = ["city_id", "city_name", "country", "timezone", "observed_ts_utc", "ts_local",
@@ -35,34 +36,19 @@ def join_weather_city(raw_weather: DataFrame, dim_city: DataFrame) -> DataFrame:
         "temperature_c", "humidity_pct", "precipitation_mm")
 
 
-# Payloads spanning more days than this add no days to the offset table; their
-# rows take the per-row rule instead, which gives the same instants.
-MAX_PAYLOAD_DAYS = 31
-
+def zone_day_offsets(dim_city: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """One row per (timezone, local date) from first to last whose offset holds all day.
 
-def zone_day_offsets(raw_weather: DataFrame, dim_city: DataFrame) -> DataFrame:
-    """One row per (timezone, local date) the payloads cover whose offset holds all day.
-
-    The dates come from the stored payload bounds, so no JSON is parsed. A
-    day is kept when the offset at its first minute equals the offset at the
-    next day's first minute, i.e. the clocks do not change that day; its
-    rows then need only a subtraction. The table has at most one row per
-    zone and calendar day, independent of the number of rows per day.
+    A day is kept when the offset at its first minute equals the offset at the
+    next day's first minute, i.e. the clocks do not change that day; its rows
+    then need only a subtraction.
     """
-    span = F.datediff("date_to", "date_from")
-    days = F.when(F.abs(span) <= MAX_PAYLOAD_DAYS, F.sequence("date_from", "date_to"))
-    # Distinct city days first (partially aggregated in each task), so the city
-    # join sees one row per city and day rather than one per payload and day.
-    covered = raw_weather.select("city_id", F.explode(days).alias("observed_date")).distinct()
-    zones = dim_city.select("city_id", "timezone")
-    pairs = covered.join(zones, "city_id", "inner").select("timezone", "observed_date").distinct()
-    start = F.col("observed_date").cast("timestamp_ntz")
-    end = F.date_add("observed_date", 1).cast("timestamp_ntz")
-    offset_start = standard_offset_seconds(start, F.col("timezone"))
-    offset_end = standard_offset_seconds(end, F.col("timezone"))
-    return (pairs.select("timezone", "observed_date", offset_start.alias("offset_s"), offset_end.alias("offset_e"))
-            .filter(F.col("offset_s") == F.col("offset_e"))
-            .select("timezone", "observed_date", F.col("offset_s").alias("utc_offset_s")))
+    bounds = [F.lit(day.isoformat()).cast("date") for day in (first, last)]
+    days = dim_city.select("timezone").distinct().select(
+        "timezone", F.explode(F.sequence(*bounds)).alias("observed_date"))
+    return (days.select("timezone", "observed_date", *day_edge_offsets(F.col("observed_date"), F.col("timezone")))
+            .filter(F.col("offset_start") == F.col("offset_end"))
+            .select("timezone", "observed_date", F.col("offset_start").alias("utc_offset_s")))
 
 
 # Upper bound, in bytes per row, of one offset-table row held in a broadcast.
@@ -70,36 +56,36 @@ _OFFSET_ROW_BYTES = 64
 _BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
-def offsets_for_join(raw_weather: DataFrame, dim_city: DataFrame) -> DataFrame:
-    """The per-day offset table, marked for broadcast when its size is proven small.
+def offsets_for_join(raw_weather: DataFrame, dim_city: DataFrame) -> DataFrame | None:
+    """The per-day offset table, marked for broadcast, or None if it could grow too large.
 
-    Its rows are at most (distinct zones) x (days in the payloads' date
-    span); both are single-value aggregates over narrow columns (no JSON).
-    Under the limit every task gets the table and the hourly rows are never
-    shuffled for this join; above it the planner chooses, with adaptive
-    execution able to switch to a broadcast at run time.
+    It has at most (distinct zones) x (days in the payloads' date span) rows;
+    both come from aggregates over narrow columns (no JSON). Only a stray date far
+    from the others can make it too large. Rows then take the per-row rule,
+    which gives the same instants.
     """
-    offsets = zone_day_offsets(raw_weather, dim_city)
-    span = raw_weather.agg(F.min("date_from").alias("lo"), F.max("date_to").alias("hi")).first()
-    if span.lo is None:
-        return offsets
-    n_zones = dim_city.agg(F.count_distinct("timezone")).first()[0]
-    bound_rows = n_zones * ((span.hi - span.lo).days + 2)
-    return F.broadcast(offsets) if bound_rows * _OFFSET_ROW_BYTES <= _BROADCAST_LIMIT_BYTES else offsets
+    span = raw_weather.agg(F.min("date_from").alias("first"), F.max("date_to").alias("last")).first()
+    if span.first is None or span.last is None or span.last < span.first:
+        return None
+    zones = dim_city.agg(F.count_distinct("timezone")).first()[0]
+    if zones * ((span.last - span.first).days + 1) * _OFFSET_ROW_BYTES > _BROADCAST_LIMIT_BYTES:
+        return None
+    return F.broadcast(zone_day_offsets(dim_city, span.first, span.last))
 
 
-def core_from_hourly(hourly: DataFrame, dim_city: DataFrame, day_offsets: DataFrame) -> DataFrame:
+def core_from_hourly(hourly: DataFrame, dim_city: DataFrame, day_offsets: DataFrame | None) -> DataFrame:
     """Hourly rows with city details and ``ts_local``.
 
-    The offset table is a few rows per zone and day, so the planner
-    broadcasts it (or shuffles it, past the broadcast threshold); rows of
-    days with a clock change, or missing from the table, use the full rule.
+    Rows of days with a clock change, or missing from the offset table, use
+    the full rule; without a table all do.
     """
-    joined = (hourly.join(_city_details(dim_city), "city_id", "inner")
-              .join(day_offsets, ["timezone", "observed_date"], "left"))
+    joined = hourly.join(_city_details(dim_city), "city_id", "inner")
     wall, zone = F.col("observed_ts_utc"), F.col("timezone")
-    ts_local = F.when(F.col("utc_offset_s").isNotNull(), instant_from_offset(wall, F.col("utc_offset_s"))) \
-        .otherwise(wall_clock_to_instant(wall, zone))
+    ts_local = wall_clock_to_instant(wall, zone)
+    if day_offsets is not None:
+        joined = joined.join(day_offsets, ["timezone", "observed_date"], "left")
+        offset = F.col("utc_offset_s")
+        ts_local = F.when(offset.isNotNull(), instant_from_offset(wall, offset)).otherwise(ts_local)
     return joined.withColumn("ts_local", ts_local).select(*CORE_COLUMNS)
 
 

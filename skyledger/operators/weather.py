@@ -179,6 +179,11 @@ def daily_extremes(raw: DataFrame) -> DataFrame:
     )
 
 
+def daily_extremes_latest(raw: DataFrame) -> DataFrame:
+    """Lowest and highest temperature over the latest payloads only, so superseded forecasts don't count."""
+    return weather_observations_latest(raw).select("city_id", "date", "min_temp_c", "max_temp_c")
+
+
 def daily_precipitation(raw: DataFrame) -> DataFrame:
     hourly = stg_weather_hourly(raw)
     return hourly.groupBy("city_id", F.col("observed_date").alias("date")).agg(

@@ -1,10 +1,10 @@
 """Entry points: every job and report as a function of (spark, folder).
 
 ``folder`` holds the stored tables as ``<table>.parquet``. Read-only
-reports read them directly. Jobs that write import the base tables they
-change into a fresh warehouse under the session's shared folder (the
-checkpoint folder, else the warehouse folder), run there and return what
-their description says; the response tables stand in for the remote
+reports read them directly. Jobs that write use a fresh warehouse under the
+session's shared folder (the checkpoint folder, else the warehouse folder)
+over the given tables: it reads the large ones in place and stores only what
+the job adds or replaces. The response tables stand in for the remote
 services.
 
 Run-dependent jobs take the run date ``R`` from the data: the latest
@@ -157,6 +157,10 @@ def daily_extremes(spark, folder):
     return weather.daily_extremes(_tables(spark, folder).weather_raw)
 
 
+def daily_extremes_latest(spark, folder):
+    return weather.daily_extremes_latest(_tables(spark, folder).weather_raw)
+
+
 def daily_precipitation(spark, folder):
     return weather.daily_precipitation(_tables(spark, folder).weather_raw)
 
@@ -370,7 +374,7 @@ def append_raw_weather(spark, folder):
 def upsert_air_quality(spark, folder):
     """air_quality after upserting every day's 200 responses as one batch."""
     run_date = latest_run_date(spark, folder)
-    wh = _warehouse(spark, folder, "upsert-aq", ("dim_city", "air_quality"))
+    wh = _warehouse(spark, folder, "upsert-aq", in_place=("air_quality",))
     batch = aq.daily_batch(read_table(spark, folder, "aq_response"))
     ingest.upsert_air_quality(wh, batch, run_clock(run_date))
     return wh.read("air_quality")
@@ -378,7 +382,7 @@ def upsert_air_quality(spark, folder):
 
 def ingest_air_quality(spark, folder):
     run_date = latest_run_date(spark, folder)
-    wh = _warehouse(spark, folder, "ingest-aq", ("dim_city", "air_quality"))
+    wh = _warehouse(spark, folder, "ingest-aq", in_place=("air_quality",))
     ingest.ingest_air_quality(wh, aq_transport(spark, folder), run_date, run_clock(run_date))
     return wh.read("air_quality")
 
@@ -429,12 +433,13 @@ def build_models(spark, folder):
         models.run_model_tests(build.models)
     except models.AssertionsFailed as err:
         _log.warning("model tests failed after build: %s", err)
+    wh.drop_staged()
     return build.summary
 
 
 def daily_refresh(spark, folder):
     run_date = latest_run_date(spark, folder)
-    wh = _warehouse(spark, folder, "daily-refresh", ("dim_city", "air_quality"), ("weather_raw",))
+    wh = _warehouse(spark, folder, "daily-refresh", in_place=("weather_raw", "air_quality"))
     result = refresh.daily_refresh(wh, weather_transport(spark, folder).for_run(run_date),
                                    aq_transport(spark, folder), run_date, run_clock(run_date))
     for step, outcome in result.outcomes.items():
@@ -472,7 +477,7 @@ def stream_weather_hourly(spark, folder):
 
 def stream_air_quality_upserts(spark, folder):
     """Stream the air-quality responses into upserts of air_quality and return the table."""
-    wh = _warehouse(spark, folder, "stream-aq", ("dim_city", "air_quality"))
+    wh = _warehouse(spark, folder, "stream-aq", in_place=("air_quality",))
     source, file_glob = _stream_source(spark, folder, "aq_response")
     query = start_upsert_stream(spark, wh, source, f"{wh.root}/checkpoint", file_glob=file_glob)
     query.awaitTermination()

@@ -159,15 +159,16 @@ def merge_air_quality(stored: DataFrame, batch: DataFrame, clock) -> DataFrame:
     )
 
 
-def upsert_air_quality(warehouse: Warehouse, batch: DataFrame, clock) -> bool:
+def upsert_air_quality(warehouse: Warehouse, batch: DataFrame, clock) -> int:
     """Upsert a daily batch on (city_id, date, parameter), rewriting only touched dates.
 
-    Returns False and writes nothing for an empty batch. Only the batch is
+    Returns the rows of the batch; an empty one writes nothing. Only the batch is
     checked: a stored row of a city that is gone does not block later loads.
     """
     staged_batch = warehouse.stage(batch, "aq-batch")
-    if staged_batch.isEmpty():
-        return False
+    n_rows = staged_batch.count()
+    if not n_rows:
+        return 0
     dim_city = warehouse.read("dim_city")
     new_rows = merge_air_quality(warehouse.read("air_quality").limit(0), staged_batch, clock)
     check_aq_rows(new_rows, dim_city)
@@ -177,7 +178,7 @@ def upsert_air_quality(warehouse: Warehouse, batch: DataFrame, clock) -> bool:
     stored = warehouse.read("air_quality").filter(F.col("date").isin(dates))
     # Old files of a date go only once all its new ones are written, so the merge can read them.
     warehouse.overwrite_partitions("air_quality", merge_air_quality(stored, staged_batch, clock))
-    return True
+    return n_rows
 
 
 def ingest_air_quality(warehouse: Warehouse, transport, run_date: dt.date, clock: dt.datetime) -> LoadResult:
@@ -192,10 +193,8 @@ def ingest_air_quality(warehouse: Warehouse, transport, run_date: dt.date, clock
     fetched = fetch_aq_skip_errors(warehouse, dim_city, transport, day)
     skipped = fetched.filter(~F.col("ok")).select("city_id", "status")
     responses = fetched.filter(F.col("ok")).select("city_id", "day", "status", "body")
-    batch = warehouse.stage(aq.daily_batch(responses), "aq-daily")
-    n_rows = batch.count()
-    written = upsert_air_quality(warehouse, batch, clock) if n_rows else False
-    return LoadResult(day=day, n_rows=n_rows, skipped=skipped, n_skipped=skipped.count(), written=written)
+    n_rows = upsert_air_quality(warehouse, aq.daily_batch(responses), clock)
+    return LoadResult(day=day, n_rows=n_rows, skipped=skipped, n_skipped=skipped.count(), written=n_rows > 0)
 
 
 def aq_batch_for_run(warehouse: Warehouse, transport, run_date: dt.date) -> DataFrame:

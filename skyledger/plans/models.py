@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.operators import air_quality as aq
@@ -116,8 +115,9 @@ def model_not_null_report(models: dict) -> DataFrame:
 
 def run_model_tests(models: dict) -> DataFrame:
     """Run the assertions after a build; raise if any fails (models stay published)."""
-    report = model_not_null_report(models).cache()
-    failed = [tuple(r) for r in report.filter(~F.col("passed")).select("model", "column_name", "failures").collect()]
+    report = model_not_null_report(models)
+    rows = report.collect()  # one per assertion
+    failed = [(r.model, r.column_name, r.failures) for r in rows if not r.passed]
     if failed:
         raise AssertionsFailed(f"not-null assertions failed: {failed}")
-    return report
+    return report.sparkSession.createDataFrame(rows, report.schema)

@@ -47,7 +47,8 @@ def daily_refresh(warehouse: Warehouse, weather_transport, aq_transport,
         outcomes["model_tests"] = "ok"
     except models.AssertionsFailed as err:
         outcomes["model_tests"] = f"failed: {err}"
-    return RefreshResult(mart=build.models["mart_city_daily_stats"], outcomes=outcomes)
+    warehouse.drop_staged()  # the published view reads the base tables
+    return RefreshResult(mart=warehouse.spark.table(build.views["mart_city_daily_stats"]), outcomes=outcomes)
 
 
 def snapshot_drift(table: DataFrame, view: DataFrame) -> DataFrame:
@@ -78,5 +79,6 @@ def fct_snapshot_drift(warehouse: Warehouse, weather_transport, run_date: dt.dat
         ingest.ingest_weather(warehouse, weather_transport, run_date, clock)
     except Exception as err:  # the table then still stands against the rows before the load
         _log.warning("weather load failed: %s", err)
+    warehouse.drop_staged()
     live = weather.stg_weather_observations(warehouse.read("weather_raw"))
     return snapshot_drift(stored, live)

@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
-from skyledger.sources.tables import PAYLOAD_TABLES, conform, read_table, spread
+from skyledger.sources.tables import conform, read_table
 
 # Stored base tables: name -> (layer, declared table name, partition column).
 BASE_TABLES = {
@@ -23,6 +23,9 @@ BASE_TABLES = {
     "air_quality": ("raw", "air_quality", "date"),
 }
 
+# Payloads are parsed by one task a row group, so their files get small ones.
+PAYLOAD_ROW_GROUP_BYTES = 16 * 1024 * 1024
+
 
 class Warehouse:
     """Paths and write modes of the layered tables under one root folder."""
@@ -32,6 +35,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.views: set[str] = set()
         self.attached: dict[str, str] = {}
+        self.staged: list[str] = []
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -61,24 +65,26 @@ class Warehouse:
             self._write(read_table(self.spark, folder, name), name, "append")
 
     def attach_tables(self, folder: str, names) -> None:
-        """Read stored tables of an exported folder in place, followed by what is appended here.
+        """Read stored tables of an exported folder in place, together with what is written here.
 
-        Nothing is copied. Attached tables can be appended to, but their partitions can't be replaced.
+        Nothing is copied. Rows appended here add to the attached ones. In a partitioned
+        table, a partition written here stands for the attached rows of the same key.
         """
         self.attached |= dict.fromkeys(names, folder)
 
     # -- reading ------------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
-        """A base table with its declared schema and column order.
-
-        Payload tables are spread over the cores when they arrive in fewer
-        splits, since parsing them dominates the work.
-        """
+        """A base table with its declared schema and column order."""
         schema = schemas.TABLES[name]
         df = conform(self.spark.read.schema(schema).parquet(self.base_path(name)), schema)
-        if name in self.attached:
-            df = read_table(self.spark, self.attached[name], name).unionByName(df)
-        return spread(df, PAYLOAD_TABLES[name]) if name in PAYLOAD_TABLES else df
+        if name not in self.attached:
+            return df
+        given = read_table(self.spark, self.attached[name], name)
+        partition = BASE_TABLES[name][2]
+        if partition:
+            # One key per partition folder, read from the folder names alone.
+            given = given.join(df.select(partition).distinct(), partition, "left_anti")
+        return given.select(df.columns).unionByName(df)
 
     # -- writing ------------------------------------------------------------------
     def _write(self, df: DataFrame, name: str, mode: str, dynamic: bool = False) -> None:
@@ -93,18 +99,20 @@ class Warehouse:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         if partition:
             writer = writer.partitionBy(partition)
+        if "payload" in rows.columns:
+            writer = writer.option("parquet.block.size", PAYLOAD_ROW_GROUP_BYTES)
         writer.parquet(self.base_path(name))
         for view in self.views:  # published views list their files anew
             self.spark.catalog.refreshTable(view)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows without touching stored files."""
+        if name in self.attached and BASE_TABLES[name][2]:
+            raise ValueError(f"{name} is read in place; only whole partitions of it can be written")
         self._write(df, name, "append")
 
     def overwrite_partitions(self, name: str, df: DataFrame) -> None:
         """Replace exactly the partitions present in ``df``; others stay as they are."""
-        if name in self.attached:
-            raise ValueError(f"{name} is read in place; import it to replace partitions")
         self._write(df, name, "overwrite", dynamic=True)
 
     def stage(self, df: DataFrame, label: str) -> DataFrame:
@@ -115,8 +123,15 @@ class Warehouse:
         """
         path = self.path("_staging", f"{label}-{uuid.uuid4().hex[:12]}")
         df.write.mode("error").parquet(path)
+        self.staged.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def drop_staged(self) -> None:
+        """Remove the folders that :meth:`stage` wrote, once nothing reads them any more."""
+        while self.staged:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.staged.pop())
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
     def write_table(self, layer: str, table: str, df: DataFrame) -> DataFrame:
         """Replace a stored model table in full and return it read back."""
         path = self.path(layer, table)

@@ -289,6 +289,51 @@ def test_a_weather_load_stores_only_its_batch(spark, data_dir):
     assert 0 < spark.read.parquet(*own).count() == loaded.count() - given
 
 
+def parquet_rows(spark, folder, layer):
+    """Rows stored in the folders of a layer, whatever their tables."""
+    import glob
+
+    return sum(spark.read.parquet(path).count() for path in glob.glob(f"{folder}/{layer}/*"))
+
+
+def test_jobs_leave_no_staged_copies(spark, data_dir):
+    checkpoints = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    import glob
+
+    before = set(glob.glob(f"{checkpoints}/skyledger-runs/*"))
+    assert entrypoints.build_models(spark, f"{data_dir}/sf0.001").count() == 6
+    assert entrypoints.daily_refresh(spark, f"{data_dir}/sf0.001").count() > 0
+    for run in set(glob.glob(f"{checkpoints}/skyledger-runs/*")) - before:
+        assert parquet_rows(spark, run, "_staging") == 0
+
+
+def test_an_upsert_stores_only_the_dates_it_touches(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    wh = Warehouse(spark, scratch)
+    wh.import_tables(folder, ("dim_city",))
+    wh.attach_tables(folder, ("air_quality",))
+    wh.init_tables()
+    given = spark.read.parquet(f"{folder}/air_quality.parquet")
+    day = given.agg(F.max("date")).first()[0]
+    new = spark.createDataFrame([(1, day, "made-up", D(5), "µg/m³")],
+                                "city_id bigint, date date, parameter string, value decimal(18,6), unit string")
+    for _ in range(2):
+        assert ingest.upsert_air_quality(wh, new, CLOCK) == 1
+        assert wh.read("air_quality").count() == given.count() + 1
+    assert parquet_rows(spark, scratch, "raw") == given.filter(F.col("date") == day).count() + 1
+
+
+def test_views_follow_an_upsert_without_a_rebuild(spark, scratch):
+    wh = warehouse(spark, scratch)
+    wh.append("air_quality", stored_aq(spark))
+    views = models.build_models(wh).views
+    batch = spark.createDataFrame([(2, DAY, "no2", D("3"), "µg/m³")],
+                                  "city_id bigint, date date, parameter string, value decimal(18,6), unit string")
+    ingest.upsert_air_quality(wh, batch, CLOCK)
+    assert spark.table(views["stg_aq_measurements"]).count() == 5
+    assert spark.table(views["mart_city_daily_stats"]).filter("no2 = 3").count() == 1
+
+
 def test_the_fact_table_is_stored(spark, data_dir):
     fact = entrypoints.fct_weather_daily(spark, f"{data_dir}/sf0.001")
     assert all("/marts/fct_weather_daily/" in path for path in fact.inputFiles())

@@ -9,6 +9,7 @@ import pytest
 from builders import EXAMPLE, aq_rows, dim, raw
 from skyledger.operators import air_quality as aq
 from skyledger.operators import marts, timezones, weather
+from skyledger.plans import entrypoints
 
 
 @pytest.fixture()
@@ -32,9 +33,18 @@ def no_python(plan):
     return not re.search(r"PythonUDF|BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas", plan)
 
 
-def test_hourly_unpack_has_no_shuffle(spark, stored):
-    w, _, _ = stored
-    plan = physical(weather.stg_weather_hourly(w), spark)
+def payload_scans(plan):
+    return len(re.findall(r"FileScan parquet \[[^\]]*payload", plan))
+
+
+def test_registered_reports_unpack_payloads_once(spark, data_dir):
+    for query in (entrypoints.core_weather_hourly, entrypoints.hourly_completeness, entrypoints.mart_city_daily_stats):
+        plan = physical(query(spark, f"{data_dir}/sf0.001"), spark)
+        assert payload_scans(plan) == 1 and plan.count("posexplode") == 1, query.__name__
+
+
+def test_hourly_unpack_has_no_shuffle(spark, data_dir):
+    plan = physical(entrypoints.stg_weather_hourly(spark, f"{data_dir}/sf0.001"), spark)
     assert "Exchange" not in plan and no_python(plan)
     assert "Generate posexplode" in plan
 
@@ -65,4 +75,4 @@ def test_scans_read_only_needed_columns(spark, stored):
 def test_latest_payload_parses_once(spark, stored):
     w, _, _ = stored
     plan = physical(weather.weather_observations_latest(w), spark)
-    assert plan.count("payload") >= 1 and len(re.findall(r"FileScan parquet \[[^\]]*payload", plan)) == 1
+    assert payload_scans(plan) == 1

@@ -63,13 +63,13 @@ def main(argv=None) -> int:
         for step, outcome in result.outcomes.items():
             print(f"{step}: {outcome}")
         if args.mart_to:
-            result.mart.write.parquet(args.mart_to)
+            models.export_daily_mart(result.mart, args.mart_to)
         return 0 if all(o.startswith("ok") for o in result.outcomes.values()) else 1
     elif args.command == "build":
         build = models.build_models(wh)
         build.summary.show(truncate=False)
         if args.mart_to:
-            build.models["mart_city_daily_stats"].write.parquet(args.mart_to)
+            models.export_daily_mart(build.models["mart_city_daily_stats"], args.mart_to)
         try:
             models.run_model_tests(build.models)
         except models.AssertionsFailed as err:

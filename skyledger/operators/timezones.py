@@ -73,8 +73,8 @@ def offsets_for_join(raw_weather: DataFrame, dim_city: DataFrame) -> DataFrame |
     return F.broadcast(zone_day_offsets(dim_city, span.first, span.last))
 
 
-def core_from_hourly(hourly: DataFrame, dim_city: DataFrame, day_offsets: DataFrame | None) -> DataFrame:
-    """Hourly rows with city details and ``ts_local``.
+def with_instants(hourly: DataFrame, dim_city: DataFrame, day_offsets: DataFrame | None) -> DataFrame:
+    """All columns of hourly rows, with city details and ``ts_local``.
 
     Rows of days with a clock change, or missing from the offset table, use
     the full rule; without a table all do.
@@ -86,7 +86,12 @@ def core_from_hourly(hourly: DataFrame, dim_city: DataFrame, day_offsets: DataFr
         joined = joined.join(day_offsets, ["timezone", "observed_date"], "left")
         offset = F.col("utc_offset_s")
         ts_local = F.when(offset.isNotNull(), instant_from_offset(wall, offset)).otherwise(ts_local)
-    return joined.withColumn("ts_local", ts_local).select(*CORE_COLUMNS)
+    return joined.withColumn("ts_local", ts_local)
+
+
+def core_from_hourly(hourly: DataFrame, dim_city: DataFrame, day_offsets: DataFrame | None) -> DataFrame:
+    """The core model over given hourly rows and the per-day offset table."""
+    return with_instants(hourly, dim_city, day_offsets).select(*CORE_COLUMNS)
 
 
 def core_weather_hourly(raw_weather: DataFrame, dim_city: DataFrame) -> DataFrame:

@@ -107,6 +107,19 @@ def hourly_with_raw_id(tagged: DataFrame) -> DataFrame:
     return _hourly_from_aligned(_aligned(tagged, keep), keep)
 
 
+def distinct_hourly(raw: DataFrame) -> DataFrame:
+    """Hourly rows with their load time, counting identical raw rows once.
+
+    A label repeated inside one payload keeps both rows. Copies collapse in a hash
+    aggregate with map-side partial aggregation, by a 64-bit fingerprint of the raw row
+    that is compared only within one (city, label, load time).
+    """
+    keep = ["city_id", "ingest_ts", "raw_id"]
+    tagged = raw.withColumn("raw_id", F.xxhash64("ingest_ts", "city_id", "date_from", "date_to", "payload"))
+    hourly = _hourly_from_aligned(_aligned(tagged, keep).withColumnRenamed("pos", "pos_"), keep + ["pos_"])
+    return hourly.dropDuplicates(["city_id", "observed_ts_utc", "ingest_ts", "raw_id", "pos_"])
+
+
 def stg_weather_hourly_latest(raw: DataFrame) -> DataFrame:
     """Hourly rows keeping, per city and label, only the latest loaded payloads.
 
@@ -115,20 +128,13 @@ def stg_weather_hourly_latest(raw: DataFrame) -> DataFrame:
     are NULL all win). Identical raw rows count once, while a label repeated
     inside one payload keeps both rows.
 
-    Plan: payloads are parsed once. Each hourly row carries a 64-bit
-    fingerprint of its raw row, compared only within one (city, label,
-    ingest_ts) group. Copies are removed first with a hash aggregate whose
-    map-side partial aggregation collapses repeated raw rows before the
-    shuffle, so a large group of copies never reaches one task. The latest
+    Plan: payloads are parsed once. Copies are removed before the
+    shuffle, so a large group of them never reaches one task. The latest
     ingest_ts is then a window maximum per (city, label) over distinct
     payloads only, whose size is the number of fetches delivering that hour.
     """
-    keep = ["city_id", "ingest_ts", "raw_id"]
-    tagged = raw.withColumn("raw_id", F.xxhash64("ingest_ts", "city_id", "date_from", "date_to", "payload"))
-    hourly = _hourly_from_aligned(_aligned(tagged, keep).withColumnRenamed("pos", "pos_"), keep + ["pos_"])
-    distinct_rows = hourly.dropDuplicates(["city_id", "observed_ts_utc", "ingest_ts", "raw_id", "pos_"])
     per_label = Window.partitionBy("city_id", "observed_ts_utc")
-    latest = (distinct_rows.withColumn("latest_ts", F.max("ingest_ts").over(per_label))
+    latest = (distinct_hourly(raw).withColumn("latest_ts", F.max("ingest_ts").over(per_label))
               .filter(F.col("ingest_ts").eqNullSafe(F.col("latest_ts"))))
     return latest.select(*HOURLY_COLUMNS)
 

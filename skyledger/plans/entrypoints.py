@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import air_quality as aq
-from skyledger.operators import cities, marts, quality, timezones, weather
+from skyledger.operators import cities, marts, quality, reports, timezones, weather
 from skyledger.plans import ingest, models, refresh, requests
 from skyledger.session import new_run_folder, use_utc
 from skyledger.sources.fetch import FetchError, ResponseTableTransport
@@ -281,6 +281,29 @@ def mart_city_daily_stats(spark, folder):
     return marts.mart_city_daily_stats(t.weather_raw, t.air_quality, t.dim_city)
 
 
+def export_daily_mart(spark, folder):
+    """The daily mart written to a folder that outlives the session, read back."""
+    return models.export_daily_mart(mart_city_daily_stats(spark, folder), new_run_folder(spark, "daily-mart"))
+
+
+def monthly_city_report(spark, folder):
+    """The monthly report, published in the marts layer and read through its view."""
+    t = _tables(spark, folder)
+    wh = Warehouse(spark, new_run_folder(spark, "monthly-report"))
+    return spark.table(wh.publish_view("marts", "monthly_city_report", reports.monthly_city_report(
+        t.weather_raw, t.air_quality, t.dim_city)))
+
+
+def pollution_episodes(spark, folder):
+    t = _tables(spark, folder)
+    return reports.pollution_episodes(t.weather_raw, t.air_quality, t.dim_city)
+
+
+def forecast_accuracy(spark, folder):
+    t = _tables(spark, folder)
+    return reports.forecast_accuracy(t.weather_raw, t.dim_city)
+
+
 # -- coverage ------------------------------------------------------------------------
 
 def hourly_completeness(spark, folder):

@@ -84,6 +84,15 @@ def publish_table(warehouse: Warehouse, raw_weather: DataFrame) -> DataFrame:
     return warehouse.write_table("marts", "fct_weather_daily", weather.fct_weather_daily(raw_weather))
 
 
+def export_daily_mart(mart: DataFrame, folder: str) -> DataFrame:
+    """Write the daily mart to a new folder, for dashboards and later sessions, and read it back.
+
+    The folder must not exist yet, so an earlier export is never removed.
+    """
+    mart.write.parquet(folder)
+    return mart.sparkSession.read.schema(mart.schema).parquet(folder)
+
+
 def build_models(warehouse: Warehouse) -> Build:
     """Build and publish the six models; return them with a row count per model.
 

@@ -7,7 +7,7 @@ ridge regression per language is fitted on it. Scoring a batch is two matrix pro
 presence by the landmarks' n-grams gives the kernel values, and those by the weights the scores.
 
 The model is fitted on a bounded sample of labelled texts, the same on every run: the
-``per_language`` rows of each language with the smallest hash of their id, of texts up to
+``per_language`` rows of each language with the smallest hash of id and text, of texts up to
 ``sample_chars`` long. Whole texts are scored. Texts that are null or hold no letter are ``und``.
 """
 
@@ -95,16 +95,18 @@ def fit(texts: list[str], languages: list[str]) -> KernelModel:
 def learn(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang",
           per_language: int = PER_LANGUAGE, sample_chars: int = SAMPLE_CHARS) -> KernelModel | None:
     """Fit on a bounded sample of the rows whose language is given; None if there are none."""
-    rows = labelled.select(F.xxhash64(id_column).alias("order"), F.col(text_column).alias("text"),
+    rows = labelled.select(F.xxhash64(id_column, text_column).alias("order"), F.col(text_column).alias("text"),
                            F.col(lang_column).alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.length("text") <= sample_chars))
-    # Ranking the bare hashes first finds where each language's sample ends, so only its texts are moved.
-    last = rows.select("lang", "order").withColumn(
-        "place", F.row_number().over(Window.partitionBy("lang").orderBy("order"))).where(
-        F.col("place") <= per_language).groupBy("lang").agg(F.max("order").alias("last"))
-    first = Window.partitionBy("lang").orderBy("order", "text")
-    sample = rows.join(F.broadcast(last), "lang").where("order <= last").withColumn("place", F.row_number().over(first)).where(F.col("place") <= per_language) \
-        .orderBy("lang", "place").collect()
+    # Hashes are spread evenly, so a share of them that holds twice the rows needed has the smallest ones.
+    # Only texts of that share are moved and ranked, however many rows a language has. The smallest
+    # hash is always among them, even if a language has nothing but copies of one row.
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("size"), F.min("order").alias("least"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))
+    sample = rows.join(F.broadcast(sizes), "lang").where(
+        ((F.col("order") / 2.0 ** 64 + 0.5) * F.col("size") <= 2 * per_language)
+        | (F.col("order") == F.col("least"))).withColumn("place", place).where(
+        F.col("place") <= per_language).orderBy("lang", "place").collect()
     return fit([row.text for row in sample], [row.lang for row in sample]) if sample else None
 
 

@@ -121,6 +121,8 @@ def test_languages_are_told_apart(spark):
     assert [r.lang_pred for r in found] == ["aa", "bb", "cc", "und", "und", "und"]
     assert all(0 <= r.score <= 1 for r in found)
     assert language_id.learn(docs.limit(0)) is None
+    copies = docs.where("lang = 'aa'").limit(1).crossJoin(docs.sparkSession.range(3000)).drop("id")
+    assert language_id.learn(docs.where("lang <> 'aa'").unionByName(copies)).languages == ["aa", "bb", "cc"]
 
 
 BASE = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",

@@ -21,6 +21,18 @@ CONTEXT_SCORE = 0.3
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 
+# Length of an IBAN: the countries that use it, registered or only in practice.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST", 26: "DZ|IR|IS|TR", 27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE",
+    31: "MT|SC", 32: "LC", 33: "RU",
+}
+# An IBAN can begin inside what only looks like one, so its pattern consumes the first four characters and captures all.
+IBAN_HEAD = 4
+IBAN = "|".join(rf"(?:{codes})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items())
+
 # Kind: pattern, SQL condition on the matched text `v`, score, context words.
 DETECTORS = {
     "email": (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -33,7 +45,7 @@ DETECTORS = {
              0.7, "card|visa|credit|pay"),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]",
               "length(translate(v, '+ ().-', '')) between 9 and 15", 0.6, "phone|call|tel|mobile"),
-    "iban": (r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
+    "iban": (rf"(?=[A-Z]{{2}}[0-9]{{2}})(?<![A-Za-z0-9])(?=({IBAN})(?![A-Za-z0-9])).{{{IBAN_HEAD}}}",
              "aggregate(filter(split(concat(substr(translate(v, ' ', ''), 5), left(v, 4)), ''), c -> c != ''), 0, "
              "(a, c) -> pmod(if(c <= '9', a * 10 + ascii(c) - 48, a * 100 + ascii(c) - 55), 97)) = 1",
              0.6, "iban|account|bank"),
@@ -51,11 +63,12 @@ def _quoted(pattern: str) -> str:
 def find_spans(text: str, kind: str) -> Column:
     """The confirmed spans of one kind in a text column, in order."""
     pattern, valid, score, words = DETECTORS[kind]
-    pairs = (f"zip_with(split({text}, {_quoted(pattern)}, -1), regexp_extract_all({text}, {_quoted(pattern)}, 0), "
-             "(gap, v) -> struct(gap, v))")
+    group, consumed = (1, IBAN_HEAD) if kind == "iban" else (0, "length(p.v)")
+    pairs = (f"zip_with(split({text}, {_quoted(pattern)}, -1), "
+             f"regexp_extract_all({text}, {_quoted(pattern)}, {group}), (gap, v) -> struct(gap, v))")
     placed = (f"aggregate({pairs}, "
               "struct(0 as at, cast(array() as array<struct<start:int,v:string,near:string>>) as found), "
-              "(a, p) -> struct(a.at + length(p.gap) + coalesce(length(p.v), 0) as at, "
+              f"(a, p) -> struct(a.at + length(p.gap) + if(p.v is null, 0, {consumed}) as at, "
               "if(p.v is null, a.found, array_append(a.found, struct(a.at + length(p.gap) as start, p.v as v, "
               f"lower(substring(p.gap, -{CONTEXT_CHARS}, {CONTEXT_CHARS})) as near))) as found), a -> a.found)")
     confirmed = f"filter({placed}, s -> exists(array(s.v), v -> {valid}))"

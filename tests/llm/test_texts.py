@@ -155,3 +155,18 @@ def test_added_kinds_need_their_checks(spark):
     texts = ["iban GB82 WEST 1234 5698 7654 32", "iban GB83 WEST 1234 5698 7654 32", "SSN: 123-45-6789", "x 123-45-6789"]
     found = pii.find_personal_data(rows(spark, texts)).orderBy("doc_id").collect()
     assert [[s.kind for s in r.spans] for r in found] == [["iban"], [], ["ssn"], []]
+
+
+@pytest.mark.parametrize("text, expected", [
+    ("DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", ["DE89 3704 0044 0532 0130 00"]),
+    ("DE89370400440532013000 EUR 250", ["DE89370400440532013000"]),
+    ("GB82 WEST 1234 5698 7654 32 1500.00", ["GB82 WEST 1234 5698 7654 32"]),
+    ("é😀 GB82 WEST 1234 5698 7654 32 DE89 3704 0044 0532 0130 00 NO93 8601 1117 947 OK",
+     ["GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"]),
+    ("AT12 DE89 3704 0044 0532 0130 00 BIC", ["DE89 3704 0044 0532 0130 00"]),  # AT12 looks like a start
+    ("DE89 3704 0044 0532 0130 01 BIC", []),
+])
+def test_ibans_end_where_their_country_says(spark, text, expected):
+    # The account numbers are made up for the test.
+    [row] = pii.find_personal_data(rows(spark, [text])).collect()
+    assert [text[s.start:s.end] for s in row.spans if s.kind == "iban"] == expected

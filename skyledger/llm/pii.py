@@ -1,9 +1,12 @@
 """Personal data in whole texts, found with column expressions only.
 
 Regular expressions propose spans, validators confirm them (Luhn for cards, mod-97 for IBANs,
-part and digit counts for the others), and words shortly before a span raise its score. Spans
-of the base kinds (email, ip, card, phone) are always kept once confirmed; spans of the added
-kinds (iban, ssn) are kept from :data:`LEAST_SCORE` on.
+part and digit counts for the others), and words shortly before or after a span raise its score.
+Spans of the base kinds (email, ip, card, phone) are always kept once confirmed; spans of the
+added kinds (iban, ssn) are kept from :data:`LEAST_SCORE` on.
+
+The distance to such a word leaves out other matches of the kind and short separators without
+letters, so a word beside a list counts for all its items.
 
 Positions are code points, the end exclusive, found from the lengths of the matches and of the
 text between them. The patterns are possessive and start at the edge of a run of their
@@ -65,15 +68,22 @@ def find_spans(text: str, kind: str) -> Column:
     pattern, valid, score, words = DETECTORS[kind]
     group, consumed = (1, IBAN_HEAD) if kind == "iban" else (0, "length(p.v)")
     pairs = (f"zip_with(split({text}, {_quoted(pattern)}, -1), "
-             f"regexp_extract_all({text}, {_quoted(pattern)}, {group}), (gap, v) -> struct(gap, v))")
-    placed = (f"aggregate({pairs}, "
-              "struct(0 as at, cast(array() as array<struct<start:int,v:string,near:string>>) as found), "
-              f"(a, p) -> struct(a.at + length(p.gap) + if(p.v is null, 0, {consumed}) as at, "
-              "if(p.v is null, a.found, array_append(a.found, struct(a.at + length(p.gap) as start, p.v as v, "
-              f"lower(substring(p.gap, -{CONTEXT_CHARS}, {CONTEXT_CHARS})) as near))) as found), a -> a.found)")
-    confirmed = f"filter({placed}, s -> exists(array(s.v), v -> {valid}))"
-    scored = (f"transform({confirmed}, s -> struct('{kind}' as kind, s.start as start, s.start + length(s.v) as end, "
-              f"cast({score} + if(s.near rlike {_quoted(words)}, {CONTEXT_SCORE}, 0) as double) as score))")
+             f"regexp_extract_all({text}, {_quoted(pattern)}, {group}), (gap, v) -> struct(length(gap) as skipped, v, "
+             f"if(length(gap) <= {CONTEXT_CHARS} and not gap rlike r'\\p{{L}}', '', gap) as words))")
+    before = f"right(concat(a.before, p.words), {CONTEXT_CHARS})"
+    placed = (f"aggregate({pairs}, struct(0 as at, '' as before, "
+              "cast(array() as array<struct<start:int,v:string,before:string,words:string>>) as found), "
+              f"(a, p) -> struct(a.at + p.skipped + if(p.v is null, 0, {consumed}) as at, {before} as before, "
+              f"array_append(a.found, struct(a.at + p.skipped as start, p.v as v, {before} as before, "
+              f"left(p.words, {CONTEXT_CHARS}) as words)) as found), a -> a.found)")
+    near = f"lower(concat(s.before, '|', a.after)) rlike {_quoted(words)}"
+    span = (f"struct('{kind}' as kind, s.start as start, s.start + length(s.v) as end, "
+            f"cast({score} + if({near}, {CONTEXT_SCORE}, 0) as double) as score)")
+    # Backwards, so that the text after each span is known; the last entry is the text after all spans.
+    scored = (f"aggregate(reverse({placed}), struct('' as after, cast(array() as array<{SPAN}>) as found), "
+              f"(a, s) -> struct(left(concat(s.words, a.after), {CONTEXT_CHARS}) as after, "
+              f"if(exists(array(s.v), v -> v is not null and {valid}), array_append(a.found, {span}), a.found) "
+              "as found), a -> reverse(a.found))")
     if kind not in BASE_KINDS:
         scored = f"filter({scored}, s -> s.score >= {LEAST_SCORE})"
     return F.expr(f"cast({scored} as array<{SPAN}>)")

@@ -170,3 +170,20 @@ def test_ibans_end_where_their_country_says(spark, text, expected):
     # The account numbers are made up for the test.
     [row] = pii.find_personal_data(rows(spark, [text])).collect()
     assert [text[s.start:s.end] for s in row.spans if s.kind == "iban"] == expected
+
+
+NUMBERS = [f"{n}-45-6789" for n in range(123, 143)]  # made up for the test
+
+
+@pytest.mark.parametrize("text, count", [
+    ("SSN 123-45-6789, 234-56-7890", 2),
+    ("123-45-6789 (SSN)", 1),
+    ("SSNs: " + ", ".join(NUMBERS), 20),
+    ("\n".join(NUMBERS) + " are social security numbers", 20),
+    (", ".join(NUMBERS), 0),
+    ("SSN 123-45-6789 " + "word " * 9 + "234-56-7890 " + "word " * 9 + "SSN", 1),
+])
+def test_words_beside_a_list_count_for_all_its_numbers(spark, text, count):
+    [row] = pii.find_personal_data(rows(spark, [text])).collect()
+    expected = [(m.start(), m.end()) for m in re.finditer(r"[0-9]{3}-[0-9]{2}-[0-9]{4}", text)][:count]
+    assert [(s.start, s.end) for s in row.spans if s.kind == "ssn"] == expected

@@ -7,8 +7,8 @@
 
 ``--responses`` replays stored responses (``weather_response.parquet`` and
 ``aq_response.parquet`` in FOLDER) instead of calling the services.
-``--mart-to`` also writes the daily mart, as Parquet, to a folder that does not
-exist yet; ``refresh`` takes it too. Views end with the command, the folder stays.
+``--mart-to`` also writes the daily mart, as Parquet, to ``daily_mart`` in a folder, in
+place of an earlier export; ``refresh`` takes it too. Views end with the command, the folder stays.
 """
 
 from __future__ import annotations
@@ -68,15 +68,18 @@ def main(argv=None) -> int:
     elif args.command == "build":
         build = models.build_models(wh)
         build.summary.show(truncate=False)
-        if args.mart_to:
-            models.export_daily_mart(build.models["mart_city_daily_stats"], args.mart_to)
+        passed = True
         try:
             models.run_model_tests(build.models)
-        except models.AssertionsFailed as err:
+        except models.AssertionsFailed as err:  # the models are published all the same
             print(err, file=sys.stderr)
-            return 1
+            passed = False
+        try:
+            if args.mart_to:
+                models.export_daily_mart(build.models["mart_city_daily_stats"], args.mart_to)
         finally:
             wh.drop_staged()
+        return 0 if passed else 1
     elif args.command == "seed":
         from skyledger.plans.cities import load_cities
         from skyledger.sources.tables import read_table

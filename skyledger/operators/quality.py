@@ -97,12 +97,12 @@ def not_null_assertions(models: dict[str, DataFrame], assertions) -> DataFrame:
     return _union(parts)
 
 
-def write_violations(rows: DataFrame, table_name: str, dim_city: DataFrame,
+def write_violations(rows: DataFrame, table_name: str, dim_city: DataFrame | None = None,
                      key: tuple[str, ...] | None = None) -> DataFrame:
     """Every reason to refuse writing ``rows`` into ``table_name``: (check, detail, n).
 
-    Combines the required-column, unique-key and city-reference checks into
-    one query, so a load runs a single job before it writes.
+    Combines the required-column, unique-key and, if cities are given, the
+    city-reference checks into one query, so a load runs a single job before it writes.
     """
     nulls = (null_counts(rows, table_name, REQUIRED_COLUMNS[table_name])
              .filter(F.col("n_null") > 0)
@@ -111,9 +111,10 @@ def write_violations(rows: DataFrame, table_name: str, dim_city: DataFrame,
     if key:
         parts.append(duplicate_keys(rows, table_name, key).select(
             F.lit("duplicate key").alias("check"), F.col("key_value").alias("detail"), "n"))
-    parts.append(orphan_cities(rows, table_name, dim_city).select(
-        F.lit("unknown city").alias("check"), F.col("city_id").cast("string").alias("detail"),
-        F.col("n_rows").alias("n")))
+    if dim_city is not None:
+        parts.append(orphan_cities(rows, table_name, dim_city).select(
+            F.lit("unknown city").alias("check"), F.col("city_id").cast("string").alias("detail"),
+            F.col("n_rows").alias("n")))
     return _union(parts)
 
 

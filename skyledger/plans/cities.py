@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators import cities, quality
-from skyledger.plans.ingest import LoadRejected, _sample
+from skyledger.plans.ingest import LoadRejected, refuse
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -18,14 +18,12 @@ def load_cities(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     rerun adds nothing because every key is then present.
     """
     nulls = quality.null_counts(batch, "city_batch", quality.REQUIRED_COLUMNS["city_batch"])
-    missing = _sample(nulls.filter(F.col("n_null") > 0), ["column_name", "n_null"])
-    if missing:
-        raise LoadRejected(f"city batch rejected, required values missing: {missing}")
+    refuse(LoadRejected, "city batch rejected, required values missing",
+           nulls.filter(F.col("n_null") > 0).select("column_name", "n_null"))
     dim = warehouse.read("dim_city")
     added = warehouse.stage(cities.new_dim_rows(dim, batch), "new-cities")
     merged_keys = dim.select(*cities.NATURAL_KEY).unionByName(added.select(*cities.NATURAL_KEY))
-    dupes = _sample(quality.duplicate_keys(merged_keys, "dim_city", tuple(cities.NATURAL_KEY)), ["key_value", "n"])
-    if dupes:
-        raise LoadRejected(f"city load would repeat natural keys: {dupes}")
+    dupes = quality.duplicate_keys(merged_keys, "dim_city", tuple(cities.NATURAL_KEY))
+    refuse(LoadRejected, "city load would repeat natural keys", dupes.select("key_value", "n"))
     warehouse.append("dim_city", added)
     return added

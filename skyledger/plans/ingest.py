@@ -40,7 +40,7 @@ class LoadResult:
     written: bool = False
 
 
-def _refuse(kind: type[Exception], what: str, found: DataFrame) -> None:
+def refuse(kind: type[Exception], what: str, found: DataFrame) -> None:
     """Raise if any rows were found. The error holds them all as ``failures``; its text shows the first ten."""
     first = [tuple(r) for r in found.orderBy(*found.columns).limit(10).collect()]
     if first:
@@ -59,7 +59,7 @@ def fetch_weather_strict(warehouse: Warehouse, dim_city: DataFrame, transport) -
     """
     fetched = warehouse.stage(transport.fetch(weather_requests(dim_city)), "weather-fetch")
     bad = fetched.filter(F.col("status").isNull() | (F.col("status") != 200) | ~is_json_object(F.col("body")))
-    _refuse(FetchError, "weather fetch failed for (city_id, status)", bad.select("city_id", "status"))
+    refuse(FetchError, "weather fetch failed for (city_id, status)", bad.select("city_id", "status"))
     return fetched.select("city_id", "status", "body")
 
 
@@ -75,7 +75,7 @@ def weather_batch(fetched: DataFrame, run_date: dt.date, clock: dt.datetime) ->
 def check_weather_batch(batch: DataFrame, dim_city: DataFrame) -> None:
     """Required columns and city references of a raw weather batch; raises on violation."""
     found = quality.write_violations(batch, "weather_raw", dim_city).select("check", "detail", "n")
-    _refuse(LoadRejected, "weather batch rejected", found)
+    refuse(LoadRejected, "weather batch rejected", found)
 
 
 def ingest_weather(warehouse: Warehouse, transport, run_date: dt.date, clock: dt.datetime) -> DataFrame:
@@ -122,17 +122,17 @@ def fetch_aq_skip_errors(warehouse: Warehouse, dim_city: DataFrame, transport, d
     fetched = warehouse.stage(transport.fetch(requests), "aq-fetch")
     fatal = fetched.filter(F.col("status").isNull()
                            | ((F.col("status") == 200) & ~is_json_object_allow_nan(F.col("body"))))
-    _refuse(FetchError, "air-quality fetch failed for (city_id, status)", fatal.select("city_id", "status"))
+    refuse(FetchError, "air-quality fetch failed for (city_id, status)", fatal.select("city_id", "status"))
     ok = F.col("status") == 200
     return fetched.select(
         "city_id", F.col("date").alias("day"), "status", ok.alias("ok"),
         F.when(ok, F.col("body")).alias("body"))
 
 
-def check_aq_rows(rows: DataFrame, dim_city: DataFrame) -> None:
-    """Required columns, unique keys and city references of air-quality rows; raises on violation."""
+def check_aq_rows(rows: DataFrame, dim_city: DataFrame | None = None) -> None:
+    """Required columns, unique keys and, if cities are given, references to them; raises on violation."""
     found = quality.write_violations(rows, "air_quality", dim_city, tuple(AQ_KEY)).select("check", "detail", "n")
-    _refuse(LoadRejected, "air-quality rows rejected", found)
+    refuse(LoadRejected, "air-quality rows rejected", found)
 
 
 def merge_air_quality(stored: DataFrame, batch: DataFrame, clock) -> DataFrame:
@@ -159,23 +159,22 @@ def merge_air_quality(stored: DataFrame, batch: DataFrame, clock) -> DataFrame:
     )
 
 
-def upsert_air_quality(warehouse: Warehouse, batch: DataFrame, clock) -> int:
+def upsert_air_quality(warehouse: Warehouse, batch: DataFrame, clock, dim_city: DataFrame | None = None) -> int:
     """Upsert a daily batch on (city_id, date, parameter), rewriting only touched dates.
 
     Returns the rows of the batch; an empty one writes nothing. Only the batch is
-    checked: a stored row of a city that is gone does not block later loads.
+    checked: a stored row of a city that is gone does not block later loads. Given
+    ``dim_city``, a batch row of a city that it lacks rejects the batch.
     """
     staged_batch = warehouse.stage(batch, "aq-batch")
     n_rows = staged_batch.count()
     if not n_rows:
         return 0
-    dim_city = warehouse.read("dim_city")
-    new_rows = merge_air_quality(warehouse.read("air_quality").limit(0), staged_batch, clock)
-    check_aq_rows(new_rows, dim_city)
-    # The distinct dates of one batch are a handful of calendar days; listing
-    # them lets the read prune to those partitions.
+    nothing_stored = warehouse.spark.createDataFrame([], schemas.AIR_QUALITY)
+    check_aq_rows(merge_air_quality(nothing_stored, staged_batch, clock), dim_city)
+    # The distinct dates of one batch are a handful of calendar days; only their folders are listed.
     dates = [r[0] for r in staged_batch.select("date").distinct().collect()]
-    stored = warehouse.read("air_quality").filter(F.col("date").isin(dates))
+    stored = warehouse.read_partitions("air_quality", dates)
     # Old files of a date go only once all its new ones are written, so the merge can read them.
     warehouse.overwrite_partitions("air_quality", merge_air_quality(stored, staged_batch, clock))
     return n_rows
@@ -193,7 +192,7 @@ def ingest_air_quality(warehouse: Warehouse, transport, run_date: dt.date, clock
     fetched = fetch_aq_skip_errors(warehouse, dim_city, transport, day)
     skipped = fetched.filter(~F.col("ok")).select("city_id", "status")
     responses = fetched.filter(F.col("ok")).select("city_id", "day", "status", "body")
-    n_rows = upsert_air_quality(warehouse, aq.daily_batch(responses), clock)
+    n_rows = upsert_air_quality(warehouse, aq.daily_batch(responses), clock, dim_city)
     return LoadResult(day=day, n_rows=n_rows, skipped=skipped, n_skipped=skipped.count(), written=n_rows > 0)
 
 

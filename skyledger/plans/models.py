@@ -9,6 +9,7 @@ follow later loads; the fact table changes only when it is rebuilt.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -85,12 +86,24 @@ def publish_table(warehouse: Warehouse, raw_weather: DataFrame) -> DataFrame:
 
 
 def export_daily_mart(mart: DataFrame, folder: str) -> DataFrame:
-    """Write the daily mart to a new folder, for dashboards and later sessions, and read it back.
+    """Replace the mart that dashboards and later sessions read at ``folder/daily_mart``, and read it back.
 
-    The folder must not exist yet, so an earlier export is never removed.
+    The new mart is written in full before it takes the place of the earlier one. Earlier exports
+    are moved to ``folder/_earlier``, which readers skip, for the folder's owner to keep or delete.
     """
-    mart.write.parquet(folder)
-    return mart.sparkSession.read.schema(mart.schema).parquet(folder)
+    spark, run = mart.sparkSession, uuid.uuid4().hex[:12]
+    current, new, earlier = f"{folder}/daily_mart", f"{folder}/_new-{run}", f"{folder}/_earlier"
+    mart.write.parquet(new)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    moves = [(new, current)]
+    if files.exists(path(current)):
+        files.mkdirs(path(earlier))
+        moves.insert(0, (current, f"{earlier}/until-{run}"))
+    for source, target in moves:
+        if not files.rename(path(source), path(target)):
+            raise OSError(f"could not move {source} to {target}")
+    return spark.read.schema(mart.schema).parquet(current)
 
 
 def build_models(warehouse: Warehouse) -> Build:

@@ -45,7 +45,8 @@ def use_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder this cluster names for checkpoints, else the warehouse folder.
 
-    Both settings point at storage every executor can reach on a cluster.
+    Both settings point at storage every executor can reach on a cluster. A warehouse folder on
+    the driver's own disk is no such storage, so only a local session may fall back to it.
     """
     checkpoint_dir = spark.sparkContext.getCheckpointDir()
     if checkpoint_dir:
@@ -53,7 +54,10 @@ def shared_root(spark: SparkSession) -> str:
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if warehouse.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return warehouse
 
 
 def new_run_folder(spark: SparkSession, name: str) -> str:

@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.sources.tables import conform, read_table
@@ -86,6 +87,25 @@ class Warehouse:
             given = given.join(df.select(partition).distinct(), partition, "left_anti")
         return given.select(df.columns).unionByName(df)
 
+    def read_partitions(self, name: str, keys: list) -> DataFrame:
+        """The rows of some partitions; the folders of all others are not even listed."""
+        schema, partition = schemas.TABLES[name], BASE_TABLES[name][2]
+        folders = {key: f"{self.base_path(name)}/{partition}={key}" for key in keys}
+        own = [key for key, folder in folders.items() if self.has_folder(folder)]
+        if own:
+            reader = self.spark.read.schema(schema).option("basePath", self.base_path(name))
+            rows = conform(reader.parquet(*[folders[key] for key in own]), schema)
+        else:
+            rows = self.spark.createDataFrame([], schema)
+        if name in self.attached:
+            given = read_table(self.spark, self.attached[name], name)
+            rows = rows.unionByName(given.filter(F.col(partition).isin([key for key in keys if key not in own])))
+        return rows
+
+    def has_folder(self, path: str) -> bool:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+
     # -- writing ------------------------------------------------------------------
     def _write(self, df: DataFrame, name: str, mode: str, dynamic: bool = False) -> None:
         _, _, partition = BASE_TABLES[name]

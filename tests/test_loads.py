@@ -96,7 +96,7 @@ def test_empty_batch_writes_nothing(spark, scratch):
     assert wh.read("air_quality").count() == 4
 
 
-def test_upsert_rejects_repeated_batch_keys_and_unknown_cities(spark, scratch):
+def test_upsert_rejects_repeated_keys_and_on_request_unknown_cities(spark, scratch):
     wh = warehouse(spark, scratch)
     schema = "city_id bigint, date date, parameter string, value decimal(18,6), unit string"
     repeated = spark.createDataFrame([(1, DAY, "pm25", D(1), "u"), (1, DAY, "pm25", D(2), "u")], schema)
@@ -104,8 +104,10 @@ def test_upsert_rejects_repeated_batch_keys_and_unknown_cities(spark, scratch):
         ingest.upsert_air_quality(wh, repeated, CLOCK)
     orphan = spark.createDataFrame([(99, DAY, "pm25", D(1), "u")], schema)
     with pytest.raises(ingest.LoadRejected):
-        ingest.upsert_air_quality(wh, orphan, CLOCK)
+        ingest.upsert_air_quality(wh, orphan, CLOCK, wh.read("dim_city"))
     assert wh.read("air_quality").count() == 0
+    assert ingest.upsert_air_quality(wh, orphan, CLOCK) == 1
+    assert [r.city_id for r in wh.read("air_quality").collect()] == [99]
 
 
 def test_aq_load_skips_http_errors_and_fails_on_timeouts(spark, scratch):

@@ -1,8 +1,6 @@
 import datetime as dt
 from decimal import Decimal
 
-import pytest
-from pyspark.errors import AnalysisException
 
 from builders import NOON, aq_rows, dim, raw
 from skyledger.operators import reports
@@ -62,9 +60,9 @@ def test_forecasts_are_compared_with_the_latest_measurement(spark):
     assert list(map(tuple, found)) == [(1, 3, 2, 0.0, 3.0)]
 
 
-def test_an_exported_mart_is_read_back_and_never_replaced(spark, scratch):
-    mart = spark.createDataFrame([(1, day(1))], "city_id bigint, date date")
-    assert models.export_daily_mart(mart, f"{scratch}/mart").collect() == mart.collect()
-    with pytest.raises(AnalysisException):
-        models.export_daily_mart(mart.limit(0), f"{scratch}/mart")
-    assert spark.read.parquet(f"{scratch}/mart").count() == 1
+def test_an_export_takes_the_place_of_the_earlier_one(spark, scratch):
+    marts = [spark.createDataFrame([(n, day(1))], "city_id bigint, date date") for n in (1, 2, 2)]
+    for mart in marts:
+        assert models.export_daily_mart(mart, scratch).collect() == mart.collect()
+        assert spark.read.parquet(f"{scratch}/daily_mart").collect() == mart.collect()
+    assert spark.read.parquet(f"{scratch}/_earlier/*").count() == 2

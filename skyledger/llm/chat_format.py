@@ -12,7 +12,8 @@ pair of automaton states costs. The states at the edges follow from those few nu
 
 Turns go by turn number (nulls first), then role and text. Null ids form one conversation. Roles
 are read without case and surrounding space; unknown or null ones are relabelled cheaply. Null
-texts are empty. Marker strings inside texts are removed.
+texts are empty. Marker strings inside texts give way to a space, so that what is left of them
+cannot join into another marker.
 """
 
 from __future__ import annotations
@@ -94,32 +95,35 @@ def _known(role: str | None) -> str | None:
 
 def format_conversations(turns: DataFrame, id_column: str = "conv_id", turn_column: str = "turn",
                          role_column: str = "role", text_column: str = "text") -> DataFrame:
-    """One row per turn: conv_id, turn, role, the repaired role, the action taken, its cost and the rendered part.
+    """One row per turn: conv_id, position (from 1), turn, role, repaired role, action, its cost and the rendered part.
 
     Needs the session's checkpoint folder, where the dealt-out turns are kept while both passes read them.
     """
     rows = turns.select(
         F.col(id_column).cast("long").alias("conv_id"), F.col(turn_column).cast("long").alias("turn"),
         F.lower(F.trim(F.col(role_column).cast("string"))).alias("role"),
-        F.regexp_replace(F.coalesce(F.col(text_column).cast("string"), F.lit("")), r"<\|im_(start|end)\|>", "").alias("text"))
+        F.regexp_replace(F.coalesce(F.col(text_column).cast("string"), F.lit("")), r"<\|im_(start|end)\|>", " ").alias("text"))
     order = ["conv_id", "turn", "role", F.xxhash64("text")]
     dealt = rows.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The first and last conversation of a task, with the cost between every two states."""
+        """The first and last conversation of a task, with its turns there and the cost between every two states."""
         found = []
         for conv, own in groupby(_turns(batches), key=lambda row: row[0]):
-            costs = {s: {s: 0} for s in STATES}
+            costs, turns_here = {s: {s: 0} for s in STATES}, 0
             for row in own:
+                turns_here += 1
                 costs = {s: _forward([_known(row[1])], c)[0] for s, c in costs.items()}
-            found = [*found[:1], (conv, str([[costs[s].get(t, IMPOSSIBLE) for t in STATES] for s in STATES]))]
+            found = [*found[:1], (conv, turns_here, str([[costs[s].get(t, IMPOSSIBLE) for t in STATES] for s in STATES]))]
         part = TaskContext.get().partitionId()
-        yield from record_batches(((part, n, conv, costs) for n, (conv, costs) in enumerate(found)), pa.schema(
-            [("part", pa.int64()), ("place", pa.int64()), ("conv_id", pa.int64()), ("costs", pa.string())]))
+        yield from record_batches(((part, n, *run) for n, run in enumerate(found)), pa.schema(
+            [("part", pa.int64()), ("place", pa.int64()), ("conv_id", pa.int64()), ("turns", pa.int64()),
+             ("costs", pa.string())]))
 
     # At most two small rows a task.
-    found = dealt.select("conv_id", "role").mapInArrow(edges, "part long, place long, conv_id long, costs string")
-    entries, leaves = _edge_states(sorted((tuple(r) for r in found.collect()), key=lambda r: r[:2]))
+    found = dealt.select("conv_id", "role").mapInArrow(
+        edges, "part long, place long, conv_id long, turns long, costs string")
+    entries, leaves, earlier = _edge_states(sorted((tuple(r) for r in found.collect()), key=lambda r: r[:2]))
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
@@ -129,27 +133,30 @@ def format_conversations(turns: DataFrame, id_column: str = "conv_id", turn_colu
                 own = list(own)
                 leave = leaves.get((part, conv))
                 path = repair([_known(row[2]) for row in own], entries.get((part, conv), START), leave)
-                for n, ((_, turn, role, text), (before, label)) in enumerate(zip(own, path)):
-                    ends = leave is None and n + 1 == len(own)
-                    yield conv, turn, role, label, *_rendered(text, _known(role), before, label, ends)
+                for n, ((_, turn, role, text), (before, label)) in enumerate(zip(own, path), 1):
+                    ends = leave is None and n == len(own)
+                    yield conv, earlier.get((part, conv), 0) + n, turn, role, label, *_rendered(text, _known(role), before, label, ends)
 
         yield from record_batches(parts(), pa.schema(
-            [("conv_id", pa.int64()), ("turn", pa.int64()), ("role", pa.string()), ("repaired_role", pa.string()),
+            [("conv_id", pa.int64()), ("position", pa.int64()), ("turn", pa.int64()), ("role", pa.string()), ("repaired_role", pa.string()),
              ("action", pa.string()), ("cost", pa.int64()), ("rendered", pa.string())]))
 
-    return dealt.mapInArrow(render, "conv_id long, turn long, role string, repaired_role string, action string, "
-                                    "cost long, rendered string")
+    return dealt.mapInArrow(render, "conv_id long, position long, turn long, role string, repaired_role string, "
+                                    "action string, cost long, rendered string")
 
 
-def _edge_states(runs: list[tuple]) -> tuple[dict, dict]:
-    """For each conversation that spans tasks, the best states before and after its part in each task."""
-    entries, leaves = {}, {}
+def _edge_states(runs: list[tuple]) -> tuple[dict, dict, dict]:
+    """For each conversation that spans tasks: the best states before and after its part in each, and the turns before it."""
+    entries, leaves, earlier = {}, {}, {}
     for conv, chain in groupby(runs, key=lambda run: run[2]):
         chain = list(chain)
         if len(chain) == 1:
             continue
         costs, back = [0, *[IMPOSSIBLE] * (len(STATES) - 1)], []
-        for _, _, _, text in chain:
+        passed = 0
+        for part, _, _, turns, text in chain:
+            earlier[part, conv] = passed
+            passed += turns
             table = json.loads(text)
             best = [min((costs[s] + table[s][t], s) for s in range(len(STATES))) for t in range(len(STATES))]
             costs = [cost for cost, _ in best]
@@ -160,7 +167,7 @@ def _edge_states(runs: list[tuple]) -> tuple[dict, dict]:
                 leaves[chain[at][0], conv] = STATES[state]
             state = back[at][state]
             entries[chain[at][0], conv] = STATES[state]
-    return entries, leaves
+    return entries, leaves, earlier
 
 
 def _rendered(text: str, role: str | None, before: str, label: str, ends: bool) -> tuple[str, int, str]:

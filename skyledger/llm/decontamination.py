@@ -7,13 +7,15 @@ the sum of the larger ones.
 
 1. Such a window shares a shingle with the item, so windows are laid where the document holds a
    shingle of the benchmark, aligned as in the item it comes from.
-2. Each window and each item gets a 64-bit SimHash. The hashes are cut into 16 blocks, and windows
-   meet the items of their length that agree in a block. At most 15 differing bits cannot touch
-   all 16 blocks, so no pair within that radius is missed.
+2. Each window and each item gets a 64-bit SimHash. The hashes are cut into four blocks of 16 bits.
+   Items are indexed under every value within 3 bits of their own in each block, and windows fetch
+   the items of their length by their own blocks. Of at most 15 differing bits, at most 3 lie in
+   some block, so no pair within that radius is missed; of unrelated pairs, about 4 % meet.
 3. The pairs within the radius are compared shingle by shingle.
 
-Null texts are empty. Items under five words match nothing. Rows that share an id are judged as
-one document; rows with a null id are not judged.
+Null texts are empty. A text under five words has one shingle, of all its words, so a short item is
+found where it is the whole document. Texts without words match nothing. Rows that share an id are
+judged as one document, by the best window of any; rows with a null id are not judged.
 """
 
 from __future__ import annotations
@@ -24,14 +26,15 @@ from pyspark.sql import functions as F
 from skyledger.session import new_run_folder
 
 SIMILARITY = 0.8
-BLOCKS = 16
-BLOCK_BITS = 4
-RADIUS = BLOCKS - 1
+BLOCKS, BLOCK_BITS = 4, 16
+NEAR_BITS = 3  # by which the values that an item is indexed under differ from its own
+RADIUS = BLOCKS * (NEAR_BITS + 1) - 1
 # Rows of two or three numbers that may be broadcast.
 BROADCAST_ROWS = 1_000_000
 
-SHINGLES = ("if(size(words) < 5, array(), transform(sequence(0, size(words) - 5), i -> "
-            "xxhash64(words[i], words[i + 1], words[i + 2], words[i + 3], words[i + 4])))")
+SHINGLES = ("case when size(words) = 0 then array() when size(words) < 5 then array(xxhash64(words)) else "
+            "transform(sequence(0, size(words) - 5), i -> "
+            "xxhash64(words[i], words[i + 1], words[i + 2], words[i + 3], words[i + 4])) end")
 # The n-th occurrence of a shingle becomes a unit of its own, so units compare as plain sets.
 UNITS = "transform(array_sort({0}), (h, i) -> xxhash64(h, i + 1 - array_position(array_sort({0}), h)))"
 SIMHASH = ("aggregate(sequence(0, 63), 0L, (hash, bit) -> hash | if("
@@ -43,8 +46,9 @@ def _words(text: str) -> Column:
 
 
 def _shingled(texts: DataFrame) -> DataFrame:
-    """The hashed shingles of `text` in its place; none for texts under five words."""
-    return texts.withColumn("words", _words("text")).withColumn("shingles", F.expr(SHINGLES)).drop("text", "words")
+    """The number of words and the hashed shingles of `text` in its place."""
+    return texts.withColumn("words", _words("text")).withColumn("shingles", F.expr(SHINGLES)).withColumn(
+        "words", F.size("words")).drop("text")
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -76,22 +80,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
         "doc_id", F.greatest(F.lit(0), F.col("at") - F.col("place")).alias("start"), "n").distinct()
     windows = stored(windows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("windows")), "windows")
 
-    # The few documents with windows are read again for the shingles inside them.
-    within = F.expr("transform(windows, w -> struct(w.start as start, w.n as n, transform("
-                    "sequence(w.start, least(w.start + w.n, size(shingles)) - 1), i -> shingles[i]) as shingles))")
-    cut = _shingled(texts.join(_small(windows), "doc_id")).select("doc_id", F.explode_outer(within).alias("w")).select(
-        "doc_id", "w.*")
+    # The few documents with windows are read again for the shingles inside them. Only their ids may be broadcast.
+    within = F.expr("transform(filter(windows, w -> w.start < size(shingles)), w -> struct(w.start as start, w.n as n, "
+                    "slice(shingles, w.start + 1, w.n) as shingles))")
+    chosen = texts.join(_small(windows.select("doc_id")), "doc_id", "left_semi")
+    cut = _shingled(chosen.join(windows, "doc_id")).select("doc_id", "words", F.explode_outer(within).alias("w")).select(
+        "doc_id", "words", "w.*")
     cut = stored(cut.withColumn("simhash", F.expr(SIMHASH.format("shingles"))), "cut")
 
     def blocks(df: DataFrame, *columns: str) -> DataFrame:
-        block = F.expr(f"transform(sequence(0, {BLOCKS - 1}), b -> struct(b as block, "
-                       f"shiftrightunsigned(simhash, b * {BLOCK_BITS}) & {(1 << BLOCK_BITS) - 1} as bits))")
-        return df.select(*columns, F.explode(block).alias("key"))
+        block = F.expr(f"transform(sequence(0, {BLOCKS - 1}), b -> struct(b as block, cast("
+                       f"shiftrightunsigned(simhash, b * {BLOCK_BITS}) & {(1 << BLOCK_BITS) - 1} as int) as bits))")
+        return df.select(*columns, F.inline(block))
 
     one = blocks(cut.select("n", "simhash").distinct(), "n", "simhash")
     two = blocks(items.select(F.size("shingles").alias("n"), "item_id", "simhash"), "n", "item_id",
                  F.col("simhash").alias("item_hash"))
-    near = one.join(two, ["n", "key"]).where(f"bit_count(simhash ^ item_hash) <= {RADIUS}").select(
+    flips = F.array(*[F.lit(bits) for bits in range(1 << BLOCK_BITS) if bits.bit_count() <= NEAR_BITS])
+    two = two.withColumn("flip", F.explode(flips)).withColumn("bits", F.expr("bits ^ flip")).drop("flip")
+    near = one.join(two, ["n", "block", "bits"]).where(f"bit_count(simhash ^ item_hash) <= {RADIUS}").select(
         "n", "simhash", "item_id").distinct()
 
     pairs = cut.join(near, ["n", "simhash"]).join(
@@ -100,8 +107,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
         "theirs", F.expr(UNITS.format("item_shingles")))
     both = F.size(F.array_intersect("ours", "theirs"))
     alike = both / (F.size("ours") + F.size("theirs") - both)
-    return units.select("doc_id", "item_id", "start", "n", alike.alias("similarity")).where(
+    length = F.least(F.col("n") + 4, "words").alias("n_words")
+    return units.select("doc_id", "item_id", "start", length, alike.alias("similarity")).where(
         F.col("similarity") >= similarity).groupBy("doc_id", "item_id").agg(
-        F.max(F.struct("similarity", (-F.col("start")).alias("back"), "n")).alias("best")).select(
+        F.max(F.struct("similarity", (-F.col("start")).alias("back"), "n_words")).alias("best")).select(
         F.col("doc_id").alias(id_column), F.col("item_id").alias(item_column), "best.similarity",
-        (-F.col("best.back")).alias("first_word"), (F.col("best.n") + 4).alias("n_words"))
+        (-F.col("best.back")).alias("first_word"), "best.n_words")

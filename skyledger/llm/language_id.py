@@ -7,8 +7,10 @@ ridge regression per language is fitted on it. Scoring a batch is two matrix pro
 presence by the landmarks' n-grams gives the kernel values, and those by the weights the scores.
 
 The model is fitted on a bounded sample of labelled texts, the same on every run: the
-``per_language`` rows of each language with the smallest hash of id and text, of texts up to
-``sample_chars`` long. Whole texts are scored. Texts that are null or hold no letter are ``und``.
+``per_language`` rows of each language with the smallest hash of the text, of texts up to
+``sample_chars`` long. With many languages, each gets fewer, so that all samples together and all
+landmarks stay within ``SAMPLE_TEXTS`` and ``LANDMARKS``, but no language goes without. Whole texts
+are scored. Texts that are null or hold no letter are ``und``.
 """
 
 from __future__ import annotations
@@ -26,8 +28,8 @@ UNDETERMINED = "und"
 SIZES = (1, 2, 3, 4)
 # N-grams are told apart by a hash of so many bits.
 HASH_BITS = 18
-PER_LANGUAGE = 400
-LANDMARKS_PER_LANGUAGE = 60
+PER_LANGUAGE, SAMPLE_TEXTS = 400, 8_000
+LANDMARKS_PER_LANGUAGE, LANDMARKS = 60, 1_200
 SAMPLE_CHARS = 20_000
 RIDGE = 1e-2
 
@@ -67,11 +69,16 @@ def _kernel(texts: list[str], column: np.ndarray, landmarks: np.ndarray) -> np.n
     return presence @ landmarks
 
 
+def _share(each: int, total: int, languages: int) -> int:
+    """How many each language gets of a total."""
+    return max(min(each, total // max(languages, 1)), 1)
+
+
 def fit(texts: list[str], languages: list[str]) -> KernelModel:
     """Fit on labelled texts; the first of each language serve as landmarks."""
     names = sorted(set(languages))
-    chosen = [n for name in names
-              for n in [k for k, lang in enumerate(languages) if lang == name][:LANDMARKS_PER_LANGUAGE]]
+    most = _share(LANDMARKS_PER_LANGUAGE, LANDMARKS, len(names))
+    chosen = [n for name in names for n in [k for k, lang in enumerate(languages) if lang == name][:most]]
     grams = [ngrams(texts[n]) for n in chosen]
     held = np.unique(np.concatenate(grams))
     column = np.full(1 << HASH_BITS, -1, np.int32)
@@ -92,16 +99,17 @@ def fit(texts: list[str], languages: list[str]) -> KernelModel:
     return KernelModel(names, column, landmarks, weights.astype(np.float32))
 
 
-def learn(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang",
+def learn(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang",
           per_language: int = PER_LANGUAGE, sample_chars: int = SAMPLE_CHARS) -> KernelModel | None:
     """Fit on a bounded sample of the rows whose language is given; None if there are none."""
-    rows = labelled.select(F.xxhash64(id_column, text_column).alias("order"), F.col(text_column).alias("text"),
+    rows = labelled.select(F.xxhash64(text_column).alias("order"), F.col(text_column).alias("text"),
                            F.col(lang_column).alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.length("text") <= sample_chars))
     # Hashes are spread evenly, so a share of them that holds twice the rows needed has the smallest ones.
     # Only texts of that share are moved and ranked, however many rows a language has. The smallest
     # hash is always among them, even if a language has nothing but copies of one row.
-    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("size"), F.min("order").alias("least"))
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("size"), F.min("order").alias("least")).checkpoint()
+    per_language = _share(per_language, SAMPLE_TEXTS, sizes.count())
     place = F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))
     sample = rows.join(F.broadcast(sizes), "lang").where(
         ((F.col("order") / 2.0 ** 64 + 0.5) * F.col("size") <= 2 * per_language)

@@ -75,8 +75,10 @@ def shingle_units(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     place = np.arange(len(doc)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     shingles = np.zeros(len(hashes), np.uint64)
     for n in range(WORDS):  # a short text has one shingle, of all its words
-        inside = np.append(doc[n:] == doc[:len(doc) - n], np.zeros(n, bool))
-        shingles = shingles * GOLD + np.where(inside, np.append(hashes[n:], np.zeros(n, np.uint64)), np.uint64(n))
+        end = max(len(doc) - n, 0)
+        word = np.full(len(doc), n, np.uint64)
+        word[:end][doc[n:] == doc[:end]] = hashes[n:][doc[n:] == doc[:end]]
+        shingles = shingles * GOLD + word
     counts = np.where(lengths > 0, np.maximum(lengths - WORDS + 1, 1), 0)
     chosen = place < counts[doc]
     shingles, doc = _mix(shingles[chosen]), doc[chosen]

@@ -56,6 +56,8 @@ DETECTORS = {
             "true", 0.3, "ssn|social security"),
 }
 
+# Found spans are gathered in blocks of so many, since adding to a long array copies it.
+BLOCK = 64
 SPAN = "struct<kind:string,start:int,end:int,score:double>"
 
 
@@ -63,6 +65,26 @@ def _quoted(pattern: str) -> str:
     return "r'" + pattern.replace("'", "\\x27") + "'"
 
 
+def _scan(items: str, start: dict[str, str], kind: str, step: dict[str, str], found: str, when: str = "true") -> str:
+    """SQL that walks over a filled array with a state `a` and gathers `found` of each item `p`, where `when` holds.
+
+    Every step copies the state, so one that held all that is found would take quadratic time. The
+    first walk only notes the state before each block of items, the second gathers block by block.
+    """
+    fields = lambda values: ", ".join(f"{value} as {name}" for name, value in values.items())
+    state = lambda name: fields({key: f"{name}.{key}" for key in start})
+    none = f"slice(array(struct({fields(start)})), 1, 0)"
+    entries = (f"aggregate(blocks, struct({fields(start)}, {none} as entries), (o, block) -> aggregate(block, "
+               f"struct({state('o')}), (a, p) -> struct({fields(step)}), a -> struct({state('a')}, "
+               f"array_append(o.entries, struct({state('o')})) as entries)), o -> o.entries)")
+    gathered = (f"aggregate(block, struct({state('e')}, cast(array() as array<{kind}>) as found), (a, p) -> struct("
+                f"{fields(step)}, if({when}, array_append(a.found, {found}), a.found) as found), a -> a.found)")
+    # Outer arrays of one element name what would else be computed again at each use.
+    blocks = (f"transform(array({items}), all -> transform(sequence(0, cast(ceil(size(all) / {BLOCK}) as int) - 1), "
+              f"n -> slice(all, n * {BLOCK} + 1, {BLOCK})))")
+    return f"transform({blocks}, blocks -> flatten(zip_with(blocks, {entries}, (block, e) -> {gathered})))[0]"
+
+
 def find_spans(text: str, kind: str) -> Column:
     """The confirmed spans of one kind in a text column, in order."""
     pattern, valid, score, words = DETECTORS[kind]
@@ -71,19 +93,18 @@ def find_spans(text: str, kind: str) -> Column:
              f"regexp_extract_all({text}, {_quoted(pattern)}, {group}), (gap, v) -> struct(length(gap) as skipped, v, "
              f"if(length(gap) <= {CONTEXT_CHARS} and not gap rlike r'\\p{{L}}', '', gap) as words))")
     before = f"right(concat(a.before, p.words), {CONTEXT_CHARS})"
-    placed = (f"aggregate({pairs}, struct(0 as at, '' as before, "
-              "cast(array() as array<struct<start:int,v:string,before:string,words:string>>) as found), "
-              f"(a, p) -> struct(a.at + p.skipped + if(p.v is null, 0, {consumed}) as at, {before} as before, "
-              f"array_append(a.found, struct(a.at + p.skipped as start, p.v as v, {before} as before, "
-              f"left(p.words, {CONTEXT_CHARS}) as words)) as found), a -> a.found)")
-    near = f"lower(concat(s.before, '|', a.after)) rlike {_quoted(words)}"
-    span = (f"struct('{kind}' as kind, s.start as start, s.start + length(s.v) as end, "
+    placed = _scan(
+        pairs, {"at": "0", "before": "''"}, "struct<start:int,v:string,before:string,words:string>",
+        {"at": f"a.at + p.skipped + if(p.v is null, 0, {consumed})", "before": before},
+        f"struct(a.at + p.skipped as start, p.v as v, {before} as before, left(p.words, {CONTEXT_CHARS}) as words)")
+    near = f"lower(concat(p.before, '|', a.after)) rlike {_quoted(words)}"
+    span = (f"struct('{kind}' as kind, p.start as start, p.start + length(p.v) as end, "
             f"cast({score} + if({near}, {CONTEXT_SCORE}, 0) as double) as score)")
     # Backwards, so that the text after each span is known; the last entry is the text after all spans.
-    scored = (f"aggregate(reverse({placed}), struct('' as after, cast(array() as array<{SPAN}>) as found), "
-              f"(a, s) -> struct(left(concat(s.words, a.after), {CONTEXT_CHARS}) as after, "
-              f"if(exists(array(s.v), v -> v is not null and {valid}), array_append(a.found, {span}), a.found) "
-              "as found), a -> reverse(a.found))")
+    scored = _scan(f"reverse({placed})", {"after": "''"}, SPAN,
+                   {"after": f"left(concat(p.words, a.after), {CONTEXT_CHARS})"}, span,
+                   f"exists(array(p.v), v -> v is not null and {valid})")
+    scored = f"reverse({scored})"
     if kind not in BASE_KINDS:
         scored = f"filter({scored}, s -> s.score >= {LEAST_SCORE})"
     return F.expr(f"cast({scored} as array<{SPAN}>)")

@@ -78,14 +78,16 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Personal data in every document: counts by kind, all spans, and a digest of those of the base kinds."""
+    """Personal data in every document: counts by kind and in all, spans with scores, and a digest of the base kinds'."""
     found = pii.find_personal_data(read_table(spark, sf_dir, "documents"))
     text = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
     base = "filter(spans, s -> s.kind in ('{}'))".format("', '".join(pii.BASE_KINDS))
     counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}")
-              for kind in pii.BASE_KINDS]
-    return found.select("doc_id", *counts, F.sha2(F.expr(text.format(base)), 256).alias("base_sha256"),
-                        F.expr(text.format("spans")).alias("spans"))
+              for kind in pii.DETECTORS]
+    base_counts, added_counts = counts[:len(pii.BASE_KINDS)], counts[len(pii.BASE_KINDS):]
+    return found.select("doc_id", *base_counts, F.sha2(F.expr(text.format(base)), 256).alias("base_sha256"),
+                        F.expr(text.format("spans")).alias("spans"), *added_counts,
+                        F.size("spans").cast("long").alias("n_spans"), F.col("spans.score").alias("scores"))
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

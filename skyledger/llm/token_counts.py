@@ -61,6 +61,9 @@ class TokenCounter:
         splitter = described["pre_tokenizer"] or {}
         if described["normalizer"] or splitter.get("type") != "ByteLevel" or splitter.get("add_prefix_space"):
             raise ValueError("the tokenizer must be byte-level BPE without a normaliser or an added space")
+        merged = [described["model"]["vocab"]["".join(pair).replace(" ", "")] for pair in described["model"]["merges"]]
+        if merged != sorted(merged):  # else merging by rank, as below, could give other tokens
+            raise ValueError("merges must stand in the order of the vocabulary")
         special = {token["content"]: token["id"] for token in described["added_tokens"]}
         as_byte = _byte_of_char()
         ranks = {bytes(as_byte[c] for c in token): n for token, n in described["model"]["vocab"].items()

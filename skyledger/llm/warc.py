@@ -29,6 +29,7 @@ from skyledger.llm.frames import record_batches
 ARCHIVE_BYTES = 1 << 30
 GAP_BYTES = 64 << 10  # unwanted bytes worth reading to save a request
 READ_BYTES = 8 << 20
+TASK_BYTES = 32 << 20  # compressed bytes that a task reads
 
 INDEX_SCHEMA = "archive string, offset long, length long, page_id long, url string, digest string"
 RECORD_SCHEMA = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, "
@@ -105,6 +106,8 @@ def write_archives(pages: DataFrame, folder: str, date: str, id_column: str = "p
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
     """The records that the rows of an index name, with their payloads (null for revisits)."""
+    spark = index.sparkSession
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(folder)
 
@@ -121,7 +124,10 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
             ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())]))
 
     ranges = index.select("archive", "offset", "length")
-    return ranges.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset") \
+    # The index rows are tiny, so the records' own bytes say how many tasks share the reading.
+    size = ranges.agg(F.sum("length")).first()[0] or 0
+    tasks = max(-(-size // TASK_BYTES), spark.sparkContext.defaultParallelism)
+    return ranges.repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset") \
         .mapInArrow(read, RECORD_SCHEMA)
 
 
@@ -142,7 +148,7 @@ def _coalesced(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[tu
 def _parse(record: bytes) -> tuple:
     head, _, body = gzip.decompress(record).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    page = lambda name: int(found[1]) if (found := re.search(r"(\d+)>", fields.get(name, ""))) else None
+    page = lambda name: int(found[1]) if (found := re.search(r"(-?\d+)>", fields.get(name, ""))) else None
     common = page("WARC-Record-ID"), fields["WARC-Target-URI"], fields["WARC-Type"], page("WARC-Refers-To")
     if fields["WARC-Type"] == "revisit":
         return *common, int(fields["X-Payload-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha1:"), None

@@ -98,6 +98,43 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, hubs, cell):
     assert found == {n: (g, n == g) for n, g in enumerate(group)}
 
 
+@pytest.mark.parametrize("text", ["", "hello", "hello there", "a b c", "a b c d", "a b c d e", "a b c d e f"])
+def test_a_slice_may_hold_few_words_in_all(spark, text):
+    [row] = near_dedup.near_duplicate_groups(rows(spark, [text])).collect()
+    assert (row.doc_id, row.group_id, row.kept) == (0, 0, True)
+
+
+def shingles(text):
+    words = re.findall(r"[^\W_]+", text.lower())
+    return [tuple(words[n:n + 5]) for n in range(len(words) - 4)]
+
+
+def test_leaks_near_the_threshold_match_brute_force(spark):
+    pick = random.Random(7)
+    items = [[f"i{b}w{n}" for n in range(pick.randrange(30, 120))] for b in range(90)]
+    texts = [f"{edited(item, 1 + n % 4, n)} " + " ".join(f"f{b}n{n}x{k}" for k in range(20))
+             for b, item in enumerate(items) for n in range(5)]
+    alike = set()
+    for doc, text in enumerate(texts):
+        ours, item = shingles(text), set(shingles(" ".join(items[doc // 5])))
+        for start in range(len(ours)):
+            window = set(ours[start:start + len(item)])
+            if len(window & item) >= 0.8 * len(window | item):
+                alike.add((doc, doc // 5))
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(rows(spark, texts), benchmark).collect()}
+    assert found <= alike and len(found) >= 0.9 * len(alike) > 100
+
+
+def test_rows_of_one_id_are_judged_together(spark):
+    item = " ".join(f"i{n}" for n in range(40))
+    docs = spark.createDataFrame([(1, f"{'word ' * 300}{item}"), (1, "only seven words stand in this row"), (1, item),
+                                  (None, item), (2, "one two three")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, item), (5, item), (6, "One, two: three!")], "item_id long, text string")
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert {tuple(r) for r in found} == {(1, 5, 1.0, 0, 40), (2, 6, 1.0, 0, 3)}
+
+
 def test_leaks_are_found_and_clean_texts_left_alone(spark):
     items = [" ".join(f"i{b}w{n}" for n in range(30 + b)) for b in range(4)] + ["two words", None]
     filler = " ".join(f"f{n}" for n in range(300))
@@ -105,7 +142,7 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
              f"{items[3]}. {items[0]}", "two words"]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = decontamination.find_leaks(rows(spark, texts), benchmark).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1), (6, 3), (6, 0)}
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1), (6, 3), (6, 0), (7, 4)}
     assert next(r for r in found if r.doc_id == 0).first_word == 300
 
 

@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import (chat_format, decontamination, exact_dedup, language_id, near_dedup, pii, sentencepiece_bpe,
-                           token_counts, url_filter, warc)
+from skyledger.llm import (chat_format, decontamination, exact_dedup, language_id, lexical_search, merkle, mixing, near_dedup,
+                           pii, sentencepiece_bpe, token_counts, url_filter, warc)
 from skyledger.llm.frames import read_table
 from skyledger.session import new_run_folder
 
@@ -98,3 +98,28 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every benchmark item that a document holds, with the place and the similarity."""
     return decontamination.find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def document_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A Merkle proof for every document, by language, and whether its present row still leads to the root.
+
+    To show that changes are found, n_chars counts as one higher in about a seventh of the rows.
+    """
+    digest = lambda n_chars: merkle.row_digest("doc_id", "source", "lang", n_chars, "text")
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    leaves = read_table(spark, sf_dir, "documents").select(
+        "doc_id", "lang", digest("n_chars").alias("leaf"), F.when(tampered, digest(F.col("n_chars") + 1)).alias("present"))
+    proven = merkle.add_proofs(leaves, "lang", "doc_id", "leaf")
+    folded = merkle.fold(F.coalesce("present", "leaf"), F.col("proof"))
+    return proven.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def documents_for_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return lexical_search.search(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document a mix of all sources by weight takes."""
+    return mixing.mix_sources(read_table(spark, sf_dir, "documents"))

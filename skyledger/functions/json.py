@@ -27,6 +27,12 @@ def weather_series(payload: Column) -> Column:
     return F.from_json(payload, schemas.WEATHER_PAYLOAD, _STRICT)
 
 
+def parse_weather(payload: Column, fields: list[str]) -> Column:
+    """``hourly`` with its time labels and the named number arrays, read as in :func:`weather_series`."""
+    numbers = "".join(f", {field}: array<{schemas.MEASURE.simpleString()}>" for field in fields)
+    return F.from_json(payload, f"hourly struct<time: array<string>{numbers}>", _STRICT).getField("hourly")
+
+
 def weather_times(payload: Column) -> Column:
     """The ``hourly.time`` labels alone, so a defect in a measure cannot fail them."""
     return F.from_json(payload, "hourly struct<time: array<string>>", _STRICT).getField("hourly").getField("time")

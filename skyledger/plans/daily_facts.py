@@ -1,0 +1,94 @@
+"""The stored daily facts, kept current at the cost of what is new.
+
+A full rebuild unpacks every payload again. Here a stream over the files of the raw table remembers
+which of them the stored facts cover. New files name the city days that their payloads carry,
+whatever their load times, and only those days are computed again, from all stored payloads that
+reach them. The facts are partitioned by date, and other dates keep their files.
+
+A refresh that fails is repeated by the next one. What it writes is first completed aside, so an
+interruption between two dates loses nothing.
+"""
+
+from __future__ import annotations
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger import schemas
+from skyledger.operators import weather
+from skyledger.sources.warehouse import Warehouse
+
+TABLE = "fct_weather_daily_current"
+
+
+def refresh_daily_facts(warehouse: Warehouse) -> DataFrame:
+    """Bring the stored facts up to date with the raw table and read them; builds them where there are none."""
+    spark, facts = warehouse.spark, warehouse.path("marts", TABLE)
+    schema = weather.fct_weather_daily(spark.createDataFrame([], schemas.WEATHER_RAW)).schema
+
+    def build() -> None:
+        rows = weather.fct_weather_daily(warehouse.read("weather_raw"))
+        rows.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(facts)
+
+    def built() -> bool:
+        return warehouse.has_folder(f"{facts}/_SUCCESS")
+
+    def take_in(new_rows: DataFrame, batch: int) -> None:
+        if not built():
+            return build()
+        changed = _completed(warehouse, batch, lambda: _changed_dates(warehouse, new_rows, facts, schema))
+        if changed is not None:
+            changed.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+                .partitionBy("date").parquet(facts)
+
+    # Files of any age count, also those older than the newest by more than the stream's usual week.
+    stream = spark.readStream.schema(schemas.WEATHER_RAW).option("maxFileAge", "36500d").parquet(
+        warehouse.base_path("weather_raw"))
+    stream.writeStream.foreachBatch(take_in).option("checkpointLocation", warehouse.path("_progress", TABLE)).trigger(
+        availableNow=True).start().awaitTermination()
+    if not built():  # no file in the raw table yet, or all of it read in place
+        build()
+    warehouse.drop_staged()
+    return spark.read.schema(schema).parquet(facts).select(schema.names)
+
+
+def _completed(warehouse: Warehouse, batch: int, compute) -> DataFrame | None:
+    """The rows of a batch, written in full; those of an interrupted refresh are taken up if they were complete."""
+    for attempt in count():
+        folder = warehouse.path("_pending", f"{TABLE}-{batch}-{attempt}")
+        if warehouse.has_folder(f"{folder}/_SUCCESS"):
+            return warehouse.spark.read.parquet(folder)
+        if not warehouse.has_folder(folder):
+            rows = compute()
+            if rows is None:
+                return None
+            rows.write.parquet(folder)
+            warehouse.staged.append(folder)
+            return warehouse.spark.read.schema(rows.schema).parquet(folder)
+
+
+def _changed_dates(warehouse: Warehouse, new_rows: DataFrame, facts: str, schema) -> DataFrame | None:
+    """All facts of the dates that new payloads carry, their own city days computed again; None without any."""
+    spark = warehouse.spark
+    carried = weather.stg_weather_hourly(new_rows).select("city_id", F.col("observed_date").alias("date")).distinct()
+    carried = warehouse.stage(carried, "carried-days")
+    dates = sorted(row.date for row in carried.select("date").distinct().collect())  # calendar days
+    if not dates:
+        return None
+
+    # A payload's stored date bounds tell, before it is parsed, whether it can reach a city's carried days.
+    spans = carried.groupBy("city_id").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    raw = warehouse.read("weather_raw").where((F.col("date_to") >= F.lit(dates[0])) & (F.col("date_from") <= F.lit(dates[-1])))
+    reaching = raw.alias("r").join(spans.alias("s"), (F.col("r.city_id") == F.col("s.city_id")) & (
+        F.col("date_to") >= F.col("first")) & (F.col("date_from") <= F.col("last")), "left_semi")
+    hours = weather.stg_weather_hourly(reaching).join(
+        carried.withColumnRenamed("date", "observed_date"), ["city_id", "observed_date"], "left_semi")
+    again = weather.daily_rollup(hours).withColumnRenamed("precipitation_mm", "total_precip_mm")
+
+    folders = [folder for folder in (f"{facts}/date={date}" for date in dates) if warehouse.has_folder(folder)]
+    if not folders:
+        return again
+    stored = spark.read.schema(schema).option("basePath", facts).parquet(*folders).select(schema.names)
+    return stored.join(carried, ["city_id", "date"], "left_anti").unionByName(again)

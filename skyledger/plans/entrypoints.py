@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import air_quality as aq
-from skyledger.operators import cities, marts, quality, reports, timezones, weather
-from skyledger.plans import ingest, models, refresh, requests
+from skyledger.operators import cities, forecasts, marts, neighbours, quality, reports, timezones, weather
+from skyledger.plans import daily_facts, ingest, models, refresh, requests
 from skyledger.session import new_run_folder, use_utc
 from skyledger.sources.fetch import FetchError, ResponseTableTransport
 from skyledger.sources.tables import Tables, read_table, scan_sources as _scan_sources, table_path
@@ -31,6 +31,8 @@ from skyledger.streaming.air_quality import start_upsert_stream
 from skyledger.streaming.weather import start_hourly_stream
 
 RUN_HOUR = 6
+# The first day whose weather is still to be fetched.
+FIRST_RUN = dt.date(2025, 12, 28)
 
 _log = logging.getLogger(__name__)
 
@@ -304,6 +306,16 @@ def forecast_accuracy(spark, folder):
     return reports.forecast_accuracy(t.weather_raw, t.dim_city)
 
 
+def estimate_missing_air_quality(spark, folder):
+    t = _tables(spark, folder)
+    return neighbours.estimate_missing_air_quality(t.air_quality, t.dim_city)
+
+
+def air_quality_with_forecast(spark, folder):
+    t = _tables(spark, folder)
+    return forecasts.air_quality_with_forecast(t.air_quality, t.weather_raw, t.dim_city)
+
+
 # -- coverage ------------------------------------------------------------------------
 
 def hourly_completeness(spark, folder):
@@ -477,6 +489,17 @@ def fct_snapshot_drift(spark, folder):
                                       run_clock(run_date))
 
 
+def refresh_daily_facts(spark, folder):
+    """The stored daily facts after one more weather load, only the city days it carries computed again."""
+    wh = _warehouse(spark, folder, "refresh-facts", in_place=("weather_raw",))
+    daily_facts.refresh_daily_facts(wh)
+    try:
+        ingest.ingest_weather(wh, weather_transport(spark, folder).for_run(FIRST_RUN), FIRST_RUN, run_clock(FIRST_RUN))
+    except (FetchError, ingest.LoadRejected) as err:  # nothing was appended
+        _log.warning("weather load failed: %s", err)
+    return daily_facts.refresh_daily_facts(wh)
+
+
 # -- streams -----------------------------------------------------------------------
 
 def _stream_source(spark, folder, name):

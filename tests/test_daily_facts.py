@@ -1,0 +1,72 @@
+"""The incremental daily facts against full rebuilds."""
+
+import datetime as dt
+import glob
+import os
+
+import pytest
+
+from builders import EXAMPLE, dim, raw
+from skyledger.operators import weather
+from skyledger.plans import daily_facts
+from skyledger.sources.warehouse import Warehouse
+
+
+def payload(day, temperature, hours=3):
+    return {"hourly": {"time": [f"{day}T{hour:02}:00" for hour in range(hours)], "temperature_2m": [temperature] * hours}}
+
+
+def files(scratch):
+    return {os.path.dirname(path): os.stat(path).st_mtime_ns
+            for path in glob.glob(f"{scratch}/marts/{daily_facts.TABLE}/date=*/*.parquet")}
+
+
+def assert_current(warehouse):
+    stored = daily_facts.refresh_daily_facts(warehouse)
+    built = weather.fct_weather_daily(warehouse.read("weather_raw"))
+    assert stored.dtypes == built.dtypes
+    assert sorted(map(str, stored.collect())) == sorted(map(str, built.collect()))
+
+
+def test_facts_follow_any_sequence_of_loads(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.append("dim_city", dim(spark))
+    wh.init_tables()
+    assert_current(wh)
+    old = dt.datetime(2025, 1, 1)
+    loads = [raw(spark, [EXAMPLE, payload("2025-11-12", 4)]), raw(spark, [EXAMPLE], city_id=2, ingest_ts=old),
+             raw(spark, [payload("2025-11-10", 7)], ingest_ts=None), raw(spark, [EXAMPLE, EXAMPLE, {}]), raw(spark, [{}])]
+    for load in loads:
+        # The test payloads carry any date, so their stored bounds are wide.
+        wh.append("weather_raw", load.selectExpr("ingest_ts", "city_id", "date'2025-11-01' as date_from",
+                                                 "date'2025-11-30' as date_to", "payload"))
+        before = files(scratch)
+        assert_current(wh)
+    assert files(scratch) == before  # the last load carried no hour
+
+
+def test_other_dates_keep_their_files(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.append("weather_raw", raw(spark, [EXAMPLE]))
+    assert_current(wh)
+    before = files(scratch)
+    wh.append("weather_raw", raw(spark, [payload("2025-11-10", 7)], city_id=2))
+    assert_current(wh)
+    assert {path for path, written in files(scratch).items() if before.get(path) != written} == {
+        f"{scratch}/marts/{daily_facts.TABLE}/date=2025-11-10"}
+
+
+def test_an_interrupted_refresh_is_made_up_for(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch)
+    wh.append("weather_raw", raw(spark, [EXAMPLE]))
+    assert_current(wh)
+    wh.append("weather_raw", raw(spark, [EXAMPLE], city_id=2))
+
+    def interrupted(*_):
+        raise OSError("made up for the test")
+
+    monkeypatch.setattr(daily_facts, "_changed_dates", interrupted)
+    with pytest.raises(Exception):
+        daily_facts.refresh_daily_facts(wh)
+    monkeypatch.undo()
+    assert_current(wh)

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import air_quality as aq
-from skyledger.operators import cities, forecasts, marts, neighbours, quality, reports, timezones, weather
-from skyledger.plans import daily_facts, ingest, models, refresh, requests
+from skyledger.operators import cities, climate, forecasts, marts, neighbours, quality, reports, timezones, weather
+from skyledger.plans import city_days, ingest, merge_cities, models, refresh, requests, update_cities as city_updates
 from skyledger.session import new_run_folder, use_utc
 from skyledger.sources.fetch import FetchError, ResponseTableTransport
 from skyledger.sources.tables import Tables, read_table, scan_sources as _scan_sources, table_path
@@ -33,6 +33,8 @@ from skyledger.streaming.weather import start_hourly_stream
 RUN_HOUR = 6
 # The first day whose weather is still to be fetched.
 FIRST_RUN = dt.date(2025, 12, 28)
+# From when on changed city details hold.
+DETAILS_FROM = dt.date(2025, 12, 1)
 
 _log = logging.getLogger(__name__)
 
@@ -316,6 +318,23 @@ def air_quality_with_forecast(spark, folder):
     return forecasts.air_quality_with_forecast(t.air_quality, t.weather_raw, t.dim_city)
 
 
+def unusual_days(spark, folder):
+    """Days on which a city's temperature or pollution was far from what is usual at that time of year."""
+    t = _tables(spark, folder)
+    warmth = weather.weather_observations_latest(t.weather_raw).where("avg_temp_c is not null").select(
+        "city_id", "date", F.lit("avg_temp_c").alias("measure"), F.col("avg_temp_c").alias("value"))
+    air = neighbours.daily_values(t.air_quality, t.dim_city).select(
+        "city_id", "date", F.col("parameter").alias("measure"), F.col("value").cast("double").alias("value"))
+    return climate.unusual_days(warmth.unionByName(air))
+
+
+def continuous_hourly_weather(spark, folder):
+    t = _tables(spark, folder)
+    hours = timezones.with_instants(weather.stg_weather_hourly_latest(t.weather_raw), t.dim_city,
+                                    timezones.offsets_for_join(t.weather_raw, t.dim_city))
+    return climate.continuous_hours(hours)
+
+
 # -- coverage ------------------------------------------------------------------------
 
 def hourly_completeness(spark, folder):
@@ -441,6 +460,19 @@ def seed_cities(spark, folder):
     return wh.read("dim_city")
 
 
+def merge_duplicate_cities(spark, folder):
+    """The cities left after merging those stored twice, with their stored rows."""
+    wh = _warehouse(spark, folder, "merge-cities", in_place=("weather_raw", "air_quality"))
+    return merge_cities.merge_duplicate_cities(wh)
+
+
+def update_cities(spark, folder):
+    """All versions of all cities after taking over changed details, with the daily facts that each covers."""
+    wh = _warehouse(spark, folder, "update-cities", in_place=("weather_raw",))
+    history = city_updates.update_cities(wh, read_table(spark, folder, "city_batch"), DETAILS_FROM)
+    return city_updates.with_weather_days(history, weather.fct_weather_daily(wh.read("weather_raw")))
+
+
 # -- models ------------------------------------------------------------------------
 
 def publish_table(spark, folder):
@@ -492,12 +524,18 @@ def fct_snapshot_drift(spark, folder):
 def refresh_daily_facts(spark, folder):
     """The stored daily facts after one more weather load, only the city days it carries computed again."""
     wh = _warehouse(spark, folder, "refresh-facts", in_place=("weather_raw",))
-    daily_facts.refresh_daily_facts(wh)
+    city_days.refresh(wh, city_days.FACTS)
     try:
         ingest.ingest_weather(wh, weather_transport(spark, folder).for_run(FIRST_RUN), FIRST_RUN, run_clock(FIRST_RUN))
     except (FetchError, ingest.LoadRejected) as err:  # nothing was appended
         _log.warning("weather load failed: %s", err)
-    return daily_facts.refresh_daily_facts(wh)
+    return city_days.refresh(wh, city_days.FACTS)
+
+
+def climate_percentiles(spark, folder):
+    """Usual hourly temperatures per month, merged from the stored summaries of each city day."""
+    wh = _warehouse(spark, folder, "climate", in_place=("weather_raw",))
+    return climate.climate_percentiles(city_days.refresh(wh, city_days.TEMPERATURES), wh.read("dim_city"))
 
 
 # -- streams -----------------------------------------------------------------------
@@ -530,3 +568,10 @@ def stream_air_quality_upserts(spark, folder):
     return wh.read("air_quality")
 
 
+
+
+def stream_weather_warnings(spark, folder):
+    """Standing warnings of heat, frost and heavy rain, kept by a stream over the raw weather."""
+    wh = _warehouse(spark, folder, "stream-warnings", in_place=("weather_raw",))
+    source, file_glob = _stream_source(spark, folder, "weather_raw")
+    return city_days.standing_warnings(city_days.refresh(wh, city_days.WARNINGS, source, file_glob))

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from skyledger.operators import air_quality as aq
 from skyledger.operators import marts, quality, timezones, weather
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.warehouse import Warehouse, take_place
 
 # Model name -> (layer, kind), in build order.
 MODELS = (
@@ -91,18 +91,9 @@ def export_daily_mart(mart: DataFrame, folder: str) -> DataFrame:
     The new mart is written in full before it takes the place of the earlier one. Earlier exports
     are moved to ``folder/_earlier``, which readers skip, for the folder's owner to keep or delete.
     """
-    spark, run = mart.sparkSession, uuid.uuid4().hex[:12]
-    current, new, earlier = f"{folder}/daily_mart", f"{folder}/_new-{run}", f"{folder}/_earlier"
+    spark, current, new = mart.sparkSession, f"{folder}/daily_mart", f"{folder}/_new-{uuid.uuid4().hex[:12]}"
     mart.write.parquet(new)
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    files = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-    moves = [(new, current)]
-    if files.exists(path(current)):
-        files.mkdirs(path(earlier))
-        moves.insert(0, (current, f"{earlier}/until-{run}"))
-    for source, target in moves:
-        if not files.rename(path(source), path(target)):
-            raise OSError(f"could not move {source} to {target}")
+    take_place(spark, new, current, f"{folder}/_earlier")
     return spark.read.schema(mart.schema).parquet(current)
 
 

@@ -28,6 +28,19 @@ BASE_TABLES = {
 PAYLOAD_ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 
+def take_place(spark: SparkSession, new: str, current: str, earlier: str) -> None:
+    """Make a finished folder the current one. What it replaces moves into the folder ``earlier``, and nothing is removed."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(current).getFileSystem(spark._jsc.hadoopConfiguration())
+    moves = [(new, current)]
+    if files.exists(path(current)):
+        files.mkdirs(path(earlier))
+        moves.insert(0, (current, f"{earlier}/until-{uuid.uuid4().hex[:12]}"))
+    for source, target in moves:
+        if not files.rename(path(source), path(target)):
+            raise OSError(f"could not move {source} to {target}")
+
+
 class Warehouse:
     """Paths and write modes of the layered tables under one root folder."""
 
@@ -107,7 +120,22 @@ class Warehouse:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
 
     # -- writing ------------------------------------------------------------------
-    def _write(self, df: DataFrame, name: str, mode: str, dynamic: bool = False) -> None:
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Put other rows in place of a whole base table, which they may be computed from.
+
+        They are written in full first. The earlier table moves to ``_earlier``, for the owner to keep or delete.
+        """
+        new = self.path("_staging", f"{name}-{uuid.uuid4().hex[:12]}")
+        self._write(df, name, "error", path=new)
+        take_place(self.spark, new, self.base_path(name), self.path("_earlier", name))
+        self.attached.pop(name, None)
+        self._refresh_views()
+
+    def _refresh_views(self) -> None:
+        for view in self.views:  # published views list their files anew
+            self.spark.catalog.refreshTable(view)
+
+    def _write(self, df: DataFrame, name: str, mode: str, dynamic: bool = False, path: str | None = None) -> None:
         _, _, partition = BASE_TABLES[name]
         rows = conform(df, schemas.TABLES[name])
         if partition:
@@ -121,9 +149,8 @@ class Warehouse:
             writer = writer.partitionBy(partition)
         if "payload" in rows.columns:
             writer = writer.option("parquet.block.size", PAYLOAD_ROW_GROUP_BYTES)
-        writer.parquet(self.base_path(name))
-        for view in self.views:  # published views list their files anew
-            self.spark.catalog.refreshTable(view)
+        writer.parquet(path or self.base_path(name))
+        self._refresh_views()
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows without touching stored files."""

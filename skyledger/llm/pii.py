@@ -94,7 +94,7 @@ def find_spans(text: str, kind: str) -> Column:
              f"if(length(gap) <= {CONTEXT_CHARS} and not gap rlike r'\\p{{L}}', '', gap) as words))")
     before = f"right(concat(a.before, p.words), {CONTEXT_CHARS})"
     placed = _scan(
-        pairs, {"at": "0", "before": "''"}, "struct<start:int,v:string,before:string,words:string>",
+        "pairs", {"at": "0", "before": "''"}, "struct<start:int,v:string,before:string,words:string>",
         {"at": f"a.at + p.skipped + if(p.v is null, 0, {consumed})", "before": before},
         f"struct(a.at + p.skipped as start, p.v as v, {before} as before, left(p.words, {CONTEXT_CHARS}) as words)")
     near = f"lower(concat(p.before, '|', a.after)) rlike {_quoted(words)}"
@@ -104,7 +104,9 @@ def find_spans(text: str, kind: str) -> Column:
     scored = _scan(f"reverse({placed})", {"after": "''"}, SPAN,
                    {"after": f"left(concat(p.words, a.after), {CONTEXT_CHARS})"}, span,
                    f"exists(array(p.v), v -> v is not null and {valid})")
-    scored = f"reverse({scored})"
+    # Most texts have no match of a kind, so all that they give is the text before none.
+    scored = (f"transform(array({pairs}), pairs -> if(size(pairs) = 1, cast(array() as array<{SPAN}>), "
+              f"reverse({scored})))[0]")
     if kind not in BASE_KINDS:
         scored = f"filter({scored}, s -> s.score >= {LEAST_SCORE})"
     return F.expr(f"cast({scored} as array<{SPAN}>)")

@@ -98,7 +98,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                  F.col("simhash").alias("item_hash"))
     flips = F.array(*[F.lit(bits) for bits in range(1 << BLOCK_BITS) if bits.bit_count() <= NEAR_BITS])
     two = two.withColumn("flip", F.explode(flips)).withColumn("bits", F.expr("bits ^ flip")).drop("flip")
-    near = one.join(two, ["n", "block", "bits"]).where(f"bit_count(simhash ^ item_hash) <= {RADIUS}").select(
+    # Sorted and merged, since the index is many times larger than the items that the planner sees.
+    near = one.join(two.hint("merge"), ["n", "block", "bits"]).where(f"bit_count(simhash ^ item_hash) <= {RADIUS}").select(
         "n", "simhash", "item_id").distinct()
 
     pairs = cut.join(near, ["n", "simhash"]).join(

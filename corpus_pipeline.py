@@ -2,7 +2,12 @@
 
 Every stage takes (spark, docs, sf_dir) and returns a DataFrame. All but the last return the columns
 of the documents, without the rows that the stage drops. ``run`` writes each result as Parquet to the
-session's shared folder, and the next stage reads it from there.
+session's shared folder, and the next stage reads it from there. Once that one is written in turn, its
+input goes, so no more than two copies of the corpus exist at a time.
+
+Null texts are empty texts. They hold no letter, so the first stage drops them. Of equal or similar
+documents exactly one stays, whatever the ties; repeated rows of one document count as copies of
+it. Extra columns are kept, whatever their names, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -28,17 +33,17 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each text."""
+    """Keeps one document of each text (A-Z without case), the one with the largest id."""
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
+    """Keeps one document of each group of near duplicates, the one with the smallest id, and those with a null id."""
     return _without(docs, near_dedup.near_duplicate_groups(docs).where("not kept"))
 
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold an item of the benchmark."""
+    """Drops documents that hold an item of the benchmark, with all rows of the same id; rows with a null id stay."""
     return _without(docs, decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
 
 
@@ -74,4 +79,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            past = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{number - 1}")
+            past.getFileSystem(spark._jsc.hadoopConfiguration()).delete(past, True)
     return docs

@@ -4,11 +4,17 @@
     python -m skyledger refresh --warehouse ROOT --run-date 2025-12-31 [--responses FOLDER]
     python -m skyledger build   --warehouse ROOT [--mart-to FOLDER]
     python -m skyledger seed    --warehouse ROOT --batch FOLDER
+    python -m skyledger update  --warehouse ROOT --batch FOLDER --run-date 2025-12-01
+    python -m skyledger merge   --warehouse ROOT
+    python -m skyledger facts   --warehouse ROOT
 
 ``--responses`` replays stored responses (``weather_response.parquet`` and
 ``aq_response.parquet`` in FOLDER) instead of calling the services.
 ``--mart-to`` also writes the daily mart, as Parquet, to ``daily_mart`` in a folder, in
 place of an earlier export; ``refresh`` takes it too. Views end with the command, the folder stays.
+
+``seed`` adds the new cities of a batch and ``update`` takes over changed details of known ones from the
+run date on. ``merge`` joins cities stored twice. ``facts`` brings the stored daily facts up to date.
 """
 
 from __future__ import annotations
@@ -34,7 +40,7 @@ def _transports(spark, args, run_date):
 
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="skyledger")
-    parser.add_argument("command", choices=["init", "refresh", "build", "seed"])
+    parser.add_argument("command", choices=["init", "refresh", "build", "seed", "update", "merge", "facts"])
     parser.add_argument("--warehouse", required=True)
     parser.add_argument("--import-from")
     parser.add_argument("--run-date", type=dt.date.fromisoformat)
@@ -86,6 +92,23 @@ def main(argv=None) -> int:
 
         added = load_cities(wh, read_table(spark, args.batch, "city_batch"))
         print(f"added {added.count()} cities")
+    elif args.command == "update":
+        from skyledger.plans.update_cities import update_cities
+        from skyledger.sources.tables import read_table
+
+        batch = read_table(spark, args.batch, "city_batch")
+        history = update_cities(wh, batch, args.run_date or dt.date.today())
+        print(f"{history.count()} versions of cities")
+        wh.drop_staged()
+    elif args.command == "merge":
+        from skyledger.plans.merge_cities import merge_duplicate_cities
+
+        print(f"merged {merge_duplicate_cities(wh).where('n_cities > 1').count()} groups of cities")
+        wh.drop_staged()
+    elif args.command == "facts":
+        from skyledger.plans import city_days
+
+        print(f"{city_days.refresh(wh, city_days.FACTS).count()} daily facts")
     return 0
 
 

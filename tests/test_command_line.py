@@ -18,4 +18,6 @@ def test_commands_work_and_can_be_repeated(spark, data_dir, scratch):
     for _ in range(2):
         assert main(["seed", "--warehouse", warehouse, "--batch", f"{scratch}/batch"]) == 0
         sizes.append(spark.read.parquet(f"{warehouse}/core/dim_city").count())
+    for command in (["update", "--batch", f"{scratch}/batch", "--run-date", "2025-12-01"], ["merge"], ["facts"]):
+        assert main([command[0], "--warehouse", warehouse, *command[1:]]) == 0
     assert sizes[0] == sizes[1] > spark.read.parquet(f"{given}/dim_city.parquet").count()

@@ -24,8 +24,9 @@ BASE_TABLES = {
     "air_quality": ("raw", "air_quality", "date"),
 }
 
-# Payloads are parsed by one task a row group, so their files get small ones.
-PAYLOAD_ROW_GROUP_BYTES = 16 * 1024 * 1024
+# Payloads are parsed by one task a row group, so their files get small ones. The size is
+# that of compressed data, about a quarter of the text.
+PAYLOAD_ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 
 def take_place(spark: SparkSession, new: str, current: str, earlier: str) -> None:

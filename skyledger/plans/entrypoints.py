@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import air_quality as aq
-from skyledger.operators import cities, climate, forecasts, marts, neighbours, quality, reports, timezones, weather
+from skyledger.operators import (
+    cities, climate, forecasts, marts, neighbours, outlook, quality, reports, similar, timezones, weather)
 from skyledger.plans import city_days, ingest, merge_cities, models, refresh, requests, update_cities as city_updates
 from skyledger.session import new_run_folder, use_utc
 from skyledger.sources.fetch import FetchError, ResponseTableTransport
@@ -35,6 +36,8 @@ RUN_HOUR = 6
 FIRST_RUN = dt.date(2025, 12, 28)
 # From when on changed city details hold.
 DETAILS_FROM = dt.date(2025, 12, 1)
+# The first day whose pollutants are forecast; earlier days are learned from.
+FORECASTS_FROM = dt.date(2025, 12, 1)
 
 _log = logging.getLogger(__name__)
 
@@ -335,6 +338,39 @@ def continuous_hourly_weather(spark, folder):
     return climate.continuous_hours(hours)
 
 
+def _stored(spark, df, name):
+    """A result written to a fresh shared folder and read back, for work that reads it several times."""
+    path = new_run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def similar_cities(spark, folder):
+    """For each city, the five others whose daily temperatures were most like its own."""
+    days = weather.weather_observations_latest(_tables(spark, folder).weather_raw)
+    return similar.similar_cities(_stored(spark, similar.temperature_series(days), "temperature-series"))
+
+
+def _pollutant_forecasts(spark, folder):
+    t = _tables(spark, folder)
+    known = _stored(spark, outlook.known_the_day_before(t.air_quality, t.weather_raw, t.dim_city), "forecast-inputs")
+    return outlook.forecast_air_quality(known, FORECASTS_FROM)
+
+
+def forecast_air_quality(spark, folder):
+    """The next day's pollutants for every active city, and such forecasts for recent days; logs their errors."""
+    forecasts_made = _pollutant_forecasts(spark, folder)
+    for row in outlook.forecast_errors(forecasts_made).collect():  # one row per pollutant
+        _log.info("%s: mean error %.3f, repeating the latest value %.3f, over %d values",
+                  row.parameter, row.forecast_error, row.repeated_error, row.n_values)
+    return forecasts_made.drop("latest")
+
+
+def air_quality_forecast_errors(spark, folder):
+    """How far the pollutant forecasts of recent days were off, beside repeating the latest value."""
+    return outlook.forecast_errors(_pollutant_forecasts(spark, folder))
+
+
 # -- coverage ------------------------------------------------------------------------
 
 def hourly_completeness(spark, folder):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.numbers import mean_as_double
+from skyledger.functions.spread import spread
 
 # Daily limits of the warnings: a maximum above, a minimum below, and a sum above.
 HEAT_C, FROST_C, RAIN_MM = 35, 0, 10
@@ -62,25 +63,35 @@ def _median(values: Column) -> Column:
     return (F.get(values, F.floor((size - 1) / 2).cast("int")) + F.get(values, F.floor(size / 2).cast("int"))) / 2
 
 
+def _computed_once(value: Column) -> Column:
+    """The value, as a column that filters and functions read instead of computing it anew, once for each element."""
+    return F.explode(F.array(value))
+
+
 def unusual_days(values: DataFrame, season_days: int = SEASON_DAYS) -> DataFrame:
     """Values (city_id, date, measure, value) far from the city's usual ones at that time of any year.
 
     Usual are the values at most ``season_days`` away in the calendar, which runs in a ring: days near its
     ends appear a second time beyond the other end, so one sliding window sees all of them. The
-    score is the distance from their median in robust standard deviations.
+    score is the distance from their median in robust standard deviations. All years share the usual values
+    of a calendar day, which are found once.
     """
     day = F.dayofyear(F.make_date(F.lit(2001), F.month("date"), F.when(
         (F.month("date") == 2), F.least(F.dayofmonth("date"), F.lit(28))).otherwise(F.dayofmonth("date"))))
+    days = spread(values.withColumn("day", day), "city_id", "measure").groupBy("city_id", "measure", "day").agg(
+        F.collect_list(F.struct("date", "value")).alias("found"), F.collect_list("value").alias("near"))
     turns = F.array_compact(F.array(F.lit(0), F.when(F.col("day") <= season_days, F.lit(YEAR)),
                                     F.when(F.col("day") > YEAR - season_days, F.lit(-YEAR))))
-    ring = values.withColumn("day", day).withColumn("turn", F.explode(turns)).withColumn("day", F.col("day") + F.col("turn"))
+    ring = days.withColumn("turn", F.explode(turns)).withColumn("day", F.col("day") + F.col("turn"))
     season = Window.partitionBy("city_id", "measure").orderBy("day").rangeBetween(-season_days, season_days)
-    near = ring.withColumn("near", F.array_sort(F.collect_list("value").over(season))).where(
-        (F.col("turn") == 0) & (F.size("near") >= LEAST_VALUES)).withColumn("usual", _median(F.col("near")))
-    apart = F.array_sort(F.transform("near", lambda value: F.abs(value - F.col("usual"))))
-    spread = near.withColumn("apart", apart).withColumn("spread", _median(F.col("apart"))).where("spread > 0")
+    near = ring.withColumn("near", F.flatten(F.collect_list("near").over(season))).where(
+        (F.col("turn") == 0) & (F.size("near") >= LEAST_VALUES)).withColumn("near", _computed_once(F.sort_array("near")))
+    usual = near.withColumn("usual", _computed_once(_median(F.col("near"))))
+    apart = F.sort_array(F.transform("near", lambda value: F.abs(value - F.col("usual"))))
+    spreads = usual.withColumn("apart", _computed_once(apart)).withColumn("spread", _median(F.col("apart"))).where(
+        "spread > 0").select("city_id", "measure", "usual", "spread", F.inline("found"))
     score = (F.col("value") - F.col("usual")) / (1.4826 * F.col("spread"))
-    return spread.select("city_id", "date", "measure", "value", "usual", score.alias("score")).where(
+    return spreads.select("city_id", "date", "measure", "value", "usual", score.alias("score")).where(
         F.abs("score") > LEAST_SCORE)
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 import statistics
 from decimal import Decimal as D
 
@@ -49,6 +50,14 @@ def test_unusual_days_match_a_search_of_the_calendar(spark):
     assert found == expected and len(found) > 20
 
 
+def test_unusual_days_compute_medians_once_in_even_shares(spark):
+    df = spark.createDataFrame([], "city_id long, date date, measure string, value double")
+    plan = climate.unusual_days(df.repartition(2))._jdf.queryExecution().optimizedPlan().toString()
+    # A filter that repeats the distances would sort all values near a day again for each of them.
+    assert not re.search(r"Filter .*(transform|sort_array)", plan)
+    assert "RepartitionByExpression [city_id" in plan
+
+
 def test_short_gaps_are_filled_on_a_straight_line(spark):
     at = lambda hour: dt.datetime(2025, 11, 1) + dt.timedelta(hours=hour)
     rows = [(1, at(6), D(10), None), (1, at(9), D(16), D(50)), (1, at(9), D(18), None), (1, at(15), D(17), D(56)),

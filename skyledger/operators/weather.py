@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.json import weather_series, weather_times
 from skyledger.functions.numbers import mean_as_double
+from skyledger.functions.spread import spread_rows
 from skyledger.functions.time import parse_label
 
 HOURLY_COLUMNS = ["city_id", "observed_ts_utc", "observed_date",
@@ -107,17 +108,29 @@ def hourly_with_raw_id(tagged: DataFrame) -> DataFrame:
     return _hourly_from_aligned(_aligned(tagged, keep), keep)
 
 
+def tagged_payloads(raw: DataFrame) -> DataFrame:
+    """Payloads with a 64-bit fingerprint ``raw_id`` of their whole raw row, dealt out evenly before they are parsed.
+
+    An hour takes far more memory in an aggregate than in a stored file, and a file may be one large
+    row group, which a single task reads. Aggregates over hours therefore start from even shares.
+    """
+    raw_id = F.xxhash64("ingest_ts", "city_id", "date_from", "date_to", "payload")
+    return spread_rows(raw.select("city_id", "ingest_ts", raw_id.alias("raw_id"), "payload"))
+
+
 def distinct_hourly(raw: DataFrame) -> DataFrame:
     """Hourly rows with their load time, counting identical raw rows once.
 
     A label repeated inside one payload keeps both rows. Copies collapse in a hash
     aggregate with map-side partial aggregation, by a 64-bit fingerprint of the raw row
-    that is compared only within one (city, label, load time).
+    that is compared only within one (city, label, load time). Copies are equal in their
+    measures too, and a maximum takes less memory per hour than a first value.
     """
     keep = ["city_id", "ingest_ts", "raw_id"]
-    tagged = raw.withColumn("raw_id", F.xxhash64("ingest_ts", "city_id", "date_from", "date_to", "payload"))
-    hourly = _hourly_from_aligned(_aligned(tagged, keep).withColumnRenamed("pos", "pos_"), keep + ["pos_"])
-    return hourly.dropDuplicates(["city_id", "observed_ts_utc", "ingest_ts", "raw_id", "pos_"])
+    hourly = _hourly_from_aligned(_aligned(tagged_payloads(raw), keep).withColumnRenamed("pos", "pos_"), keep + ["pos_"])
+    return hourly.groupBy("city_id", "observed_ts_utc", "ingest_ts", "raw_id", "pos_").agg(
+        *[F.max(name).alias(name) for _, name in _MEASURES]).withColumn(
+        "observed_date", F.col("observed_ts_utc").cast("date"))
 
 
 def stg_weather_hourly_latest(raw: DataFrame) -> DataFrame:

@@ -76,3 +76,18 @@ def test_latest_payload_parses_once(spark, stored):
     w, _, _ = stored
     plan = physical(weather.weather_observations_latest(w), spark)
     assert payload_scans(plan) == 1
+
+
+# Reports that aggregate single hours, which take far more memory than the payloads they come from.
+HOURLY_REPORTS = [
+    "monthly_city_report",
+]
+
+
+@pytest.mark.parametrize("name", HOURLY_REPORTS)
+def test_payloads_are_dealt_out_before_their_hours_are_aggregated(spark, stored, name, scratch):
+    for table, df in zip(("weather_raw", "air_quality", "dim_city"), stored):
+        df.write.parquet(f"{scratch}/in/{table}.parquet")
+    plan = physical(getattr(entrypoints, name)(spark, f"{scratch}/in"), spark)
+    below = plan[plan.index("Generate posexplode"):]
+    assert re.search(r"Exchange hashpartitioning\(_row.*REPARTITION_BY_NUM", below) and payload_scans(plan) == 1

@@ -81,6 +81,7 @@ def test_latest_payload_parses_once(spark, stored):
 # Reports that aggregate single hours, which take far more memory than the payloads they come from.
 HOURLY_REPORTS = [
     "monthly_city_report",
+    "stg_weather_hourly_latest",
 ]
 
 

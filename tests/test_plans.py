@@ -82,6 +82,7 @@ def test_latest_payload_parses_once(spark, stored):
 HOURLY_REPORTS = [
     "monthly_city_report",
     "stg_weather_hourly_latest",
+    "weather_observations_latest",
 ]
 
 

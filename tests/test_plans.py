@@ -9,7 +9,7 @@ import pytest
 from builders import EXAMPLE, aq_rows, dim, raw
 from skyledger.operators import air_quality as aq
 from skyledger.operators import marts, timezones, weather
-from skyledger.plans import entrypoints
+from skyledger.plans import city_days, entrypoints
 
 
 @pytest.fixture()
@@ -93,3 +93,9 @@ def test_payloads_are_dealt_out_before_their_hours_are_aggregated(spark, stored,
     plan = physical(getattr(entrypoints, name)(spark, f"{scratch}/in"), spark)
     below = plan[plan.index("Generate posexplode"):]
     assert re.search(r"Exchange hashpartitioning\(_row.*REPARTITION_BY_NUM", below) and payload_scans(plan) == 1
+
+
+@pytest.mark.parametrize("table", [city_days.WARNINGS], ids=lambda table: table.name)
+def test_city_days_are_computed_from_even_shares_of_payloads(spark, stored, table):
+    plan = physical(table.compute(table.hourly(stored[0])), spark)
+    assert re.search(r"Exchange hashpartitioning\(_row.*REPARTITION_BY_NUM", plan[plan.index("Generate posexplode"):])

@@ -83,6 +83,7 @@ HOURLY_REPORTS = [
     "monthly_city_report",
     "stg_weather_hourly_latest",
     "weather_observations_latest",
+    "continuous_hourly_weather",
 ]
 
 

@@ -96,7 +96,7 @@ def test_payloads_are_dealt_out_before_their_hours_are_aggregated(spark, stored,
     assert re.search(r"Exchange hashpartitioning\(_row.*REPARTITION_BY_NUM", below) and payload_scans(plan) == 1
 
 
-@pytest.mark.parametrize("table", [city_days.WARNINGS], ids=lambda table: table.name)
+@pytest.mark.parametrize("table", [city_days.WARNINGS, city_days.TEMPERATURES], ids=lambda table: table.name)
 def test_city_days_are_computed_from_even_shares_of_payloads(spark, stored, table):
     plan = physical(table.compute(table.hourly(stored[0])), spark)
     assert re.search(r"Exchange hashpartitioning\(_row.*REPARTITION_BY_NUM", plan[plan.index("Generate posexplode"):])

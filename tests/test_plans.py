@@ -84,6 +84,7 @@ HOURLY_REPORTS = [
     "stg_weather_hourly_latest",
     "weather_observations_latest",
     "continuous_hourly_weather",
+    "daily_extremes_latest",
 ]
 
 

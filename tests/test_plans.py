@@ -85,6 +85,7 @@ HOURLY_REPORTS = [
     "weather_observations_latest",
     "continuous_hourly_weather",
     "daily_extremes_latest",
+    "forecast_accuracy",
 ]
 
 

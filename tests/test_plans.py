@@ -86,6 +86,7 @@ HOURLY_REPORTS = [
     "continuous_hourly_weather",
     "daily_extremes_latest",
     "forecast_accuracy",
+    "pollution_episodes",
 ]
 
 

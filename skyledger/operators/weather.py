@@ -245,16 +245,13 @@ def overlap_hours_report(raw: DataFrame) -> DataFrame:
     n_payloads counts distinct raw rows (identical raw rows once), measured
     by a 64-bit fingerprint of the whole raw row within one city and day. A
     day has a repeated label exactly when it has more rows than distinct
-    labels, so one pass suffices: rows are first reduced to (day, label, raw
-    row) counts with map-side partial aggregation, then counted per day.
+    labels, so one pass suffices. Copies and repeated labels collapse in
+    map-side partial aggregation before anything is counted per day.
     """
     keep = ["city_id", "raw_id"]
-    tagged = raw.withColumn("raw_id", F.xxhash64("ingest_ts", "city_id", "date_from", "date_to", "payload"))
-    hourly = _hourly_from_aligned(_aligned(tagged, keep), keep)
-    per_label_payload = hourly.groupBy("city_id", "observed_date", "observed_ts_utc", "raw_id").agg(
-        F.count(F.lit(1)).alias("n"))
-    per_day = per_label_payload.groupBy("city_id", F.col("observed_date").alias("date")).agg(
-        F.sum("n").cast("bigint").alias("n_rows"),
+    hourly = _hourly_from_aligned(_aligned(tagged_payloads(raw), keep), keep)
+    per_day = hourly.groupBy("city_id", F.col("observed_date").alias("date")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("observed_ts_utc").alias("n_labels"),
         F.count_distinct("raw_id").alias("n_payloads"),
     )

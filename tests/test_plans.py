@@ -87,6 +87,7 @@ HOURLY_REPORTS = [
     "daily_extremes_latest",
     "forecast_accuracy",
     "pollution_episodes",
+    "overlap_hours_report",
 ]
 
 

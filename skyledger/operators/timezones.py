@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.spread import spread_rows
 from skyledger.functions.time import clock_change_kind, day_edge_offsets, instant_from_offset, wall_clock_to_instant
 from skyledger.operators import weather
 
@@ -106,7 +107,8 @@ def zone_wall_clocks(raw_weather: DataFrame, dim_city: DataFrame) -> DataFrame:
     Pairs are reduced to distinct (city_id, wall_clock) before the city join,
     so the join sees one row per city hour instead of one per delivered row.
     """
-    city_hours = weather.stg_weather_hourly(raw_weather).select(
+    payloads = spread_rows(raw_weather.select("city_id", "payload"))
+    city_hours = weather.stg_weather_hourly(payloads).select(
         "city_id", F.col("observed_ts_utc").alias("wall_clock")).distinct()
     zones = dim_city.select("city_id", "timezone")
     return city_hours.join(zones, "city_id", "inner").select("timezone", "wall_clock").distinct()
@@ -119,8 +121,13 @@ def wall_clock_instants(raw_weather: DataFrame, dim_city: DataFrame) -> DataFram
 
 
 def clock_change_hours(raw_weather: DataFrame, dim_city: DataFrame) -> DataFrame:
-    """Wall clocks that occur twice or never in their zone, with the standard-time instant."""
-    pairs = zone_wall_clocks(raw_weather, dim_city)
+    """Wall clocks that occur twice or never in their zone, with the standard-time instant.
+
+    The filter reads an aggregate's result, since one on grouping keys would be moved below the
+    aggregate and the join, and convert the clock of every city hour.
+    """
+    pairs = zone_wall_clocks(raw_weather, dim_city).groupBy("timezone", F.col("wall_clock").alias("label")).agg(
+        F.max("wall_clock").alias("wall_clock"))
     kind = clock_change_kind(F.col("wall_clock"), F.col("timezone"))
     return (pairs.select("timezone", "wall_clock", kind.alias("kind"),
                          wall_clock_to_instant(F.col("wall_clock"), F.col("timezone")).alias("instant"))

@@ -47,3 +47,12 @@ def test_instant_does_not_depend_on_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert tokyo == df.select(expr).first()[0] == int(dt.datetime(2025, 11, 2, 7, 30, tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_clock_changes_are_sought_once_per_zone_and_label(spark):
+    days = raw(spark, [{"hourly": {"time": ["2025-11-02T01:00", "2025-11-02T03:00"]}}])
+    found = timezones.clock_change_hours(days.repartition(2), dim(spark))
+    assert [(r.timezone, r.wall_clock, r.kind) for r in found.collect()] == [
+        ("America/Chicago", dt.datetime(2025, 11, 2, 1), "repeated")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "convert_timezone" in plan and "convert_timezone" not in plan[plan.index("Aggregate"):]

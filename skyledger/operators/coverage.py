@@ -56,9 +56,7 @@ def forecast_revision(raw_weather: DataFrame) -> DataFrame:
     Identical raw rows count once. Rows are reduced per (city, hour, payload)
     with partial aggregation before the per-hour aggregate.
     """
-    tagged = raw_weather.withColumn(
-        "raw_id", F.xxhash64("ingest_ts", "city_id", "date_from", "date_to", "payload"))
-    hourly = weather.hourly_with_raw_id(tagged)
+    hourly = weather.hourly_with_raw_id(weather.tagged_payloads(raw_weather))
     per_payload = hourly.groupBy("city_id", "observed_ts_utc", "raw_id").agg(
         F.min("temperature_c").alias("lo"), F.max("temperature_c").alias("hi"))
     per_hour = per_payload.groupBy("city_id", "observed_ts_utc").agg(

@@ -88,6 +88,7 @@ HOURLY_REPORTS = [
     "forecast_accuracy",
     "pollution_episodes",
     "overlap_hours_report",
+    "forecast_revision",
 ]
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.functions.spread import spread_rows
 from skyledger.functions.time import clock_change_kind, day_edge_offsets
 from skyledger.operators import weather
 
@@ -37,9 +38,9 @@ def expected_hour_labels(date: Column, zone: Column) -> Column:
 def hourly_completeness(raw_weather: DataFrame, dim_city: DataFrame) -> DataFrame:
     """Per city and local date: hourly rows, distinct labels, expected labels and missing labels.
 
-    The payloads are unpacked once, into partial hash aggregates on (city_id, date).
+    The payloads are dealt out evenly, then unpacked once into partial hash aggregates on (city_id, date).
     """
-    hourly = weather.stg_weather_hourly(raw_weather)
+    hourly = weather.stg_weather_hourly(spread_rows(raw_weather.select("city_id", "payload")))
     per_day = hourly.groupBy("city_id", "observed_date").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct(F.when(F.minute("observed_ts_utc") == 0, F.col("observed_ts_utc"))).alias("n_labels"))

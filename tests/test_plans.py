@@ -89,6 +89,7 @@ HOURLY_REPORTS = [
     "pollution_episodes",
     "overlap_hours_report",
     "forecast_revision",
+    "hourly_completeness",
 ]
 
 

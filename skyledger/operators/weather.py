@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.json import weather_series, weather_times
 from skyledger.functions.numbers import mean_as_double
-from skyledger.functions.spread import spread_rows
+from skyledger.functions.spread import distinct_rows, spread, spread_rows, tasks_for
 from skyledger.functions.time import parse_label
 
 HOURLY_COLUMNS = ["city_id", "observed_ts_utc", "observed_date",
@@ -118,19 +118,15 @@ def tagged_payloads(raw: DataFrame) -> DataFrame:
     return spread_rows(raw.select("city_id", "ingest_ts", raw_id.alias("raw_id"), "payload"))
 
 
-def distinct_hourly(raw: DataFrame) -> DataFrame:
+def distinct_hourly(raw: DataFrame, tasks: int | None = None) -> DataFrame:
     """Hourly rows with their load time, counting identical raw rows once.
 
-    A label repeated inside one payload keeps both rows. Copies collapse in a hash
-    aggregate with map-side partial aggregation, by a 64-bit fingerprint of the raw row
-    that is compared only within one (city, label, load time). Copies are equal in their
-    measures too, and a maximum takes less memory per hour than a first value.
+    A label repeated inside one payload keeps both rows. Copies are dropped as whole
+    raw rows before they are parsed, since their hours would take far more memory.
     """
-    keep = ["city_id", "ingest_ts", "raw_id"]
-    hourly = _hourly_from_aligned(_aligned(tagged_payloads(raw), keep).withColumnRenamed("pos", "pos_"), keep + ["pos_"])
-    return hourly.groupBy("city_id", "observed_ts_utc", "ingest_ts", "raw_id", "pos_").agg(
-        *[F.max(name).alias(name) for _, name in _MEASURES]).withColumn(
-        "observed_date", F.col("observed_ts_utc").cast("date"))
+    payloads = distinct_rows(raw, tasks or tasks_for(raw))
+    keep = ["city_id", "ingest_ts"]
+    return _hourly_from_aligned(_aligned(payloads, keep), keep)
 
 
 def stg_weather_hourly_latest(raw: DataFrame) -> DataFrame:
@@ -141,13 +137,15 @@ def stg_weather_hourly_latest(raw: DataFrame) -> DataFrame:
     are NULL all win). Identical raw rows count once, while a label repeated
     inside one payload keeps both rows.
 
-    Plan: payloads are parsed once. Copies are removed before the
-    shuffle, so a large group of them never reaches one task. The latest
-    ingest_ts is then a window maximum per (city, label) over distinct
-    payloads only, whose size is the number of fetches delivering that hour.
+    Plan: distinct payloads are parsed once and their hours shuffled once, by
+    city and date, to a number of tasks that grows with the payloads. The latest
+    ingest_ts is then a window maximum per (city, label), whose size is the
+    number of fetches delivering that hour. Daily rollups need no further shuffle.
     """
-    per_label = Window.partitionBy("city_id", "observed_ts_utc")
-    latest = (distinct_hourly(raw).withColumn("latest_ts", F.max("ingest_ts").over(per_label))
+    tasks = tasks_for(raw)
+    per_label = Window.partitionBy("city_id", "observed_date", "observed_ts_utc")
+    hours = spread(distinct_hourly(raw, tasks), "city_id", "observed_date", tasks=tasks)
+    latest = (hours.withColumn("latest_ts", F.max("ingest_ts").over(per_label))
               .filter(F.col("ingest_ts").eqNullSafe(F.col("latest_ts"))))
     return latest.select(*HOURLY_COLUMNS)
 

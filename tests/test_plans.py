@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from builders import EXAMPLE, aq_rows, dim, raw
+from skyledger.functions import spread
 from skyledger.operators import air_quality as aq
 from skyledger.operators import marts, timezones, weather
 from skyledger.plans import city_days, entrypoints
@@ -106,3 +107,29 @@ def test_payloads_are_dealt_out_before_their_hours_are_aggregated(spark, stored,
 def test_city_days_are_computed_from_even_shares_of_payloads(spark, stored, table):
     plan = physical(table.compute(table.hourly(stored[0])), spark)
     assert re.search(r"Exchange hashpartitioning\(_row.*REPARTITION_BY_NUM", plan[plan.index("Generate posexplode"):])
+
+
+@pytest.fixture()
+def sixteen_tasks(monkeypatch):
+    """The eight stored payloads count as work for sixteen tasks, twice as many as the session shuffles to."""
+    monkeypatch.setattr(spread, "PAYLOADS_PER_TASK", 0.5)
+
+
+def tasks_of_hours(plan):
+    """The number of tasks that the hours are first shuffled to."""
+    return int(re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", plan[:plan.index("Generate posexplode")])[-1])
+
+
+# Reports on the latest payloads, whose memory per task must not grow with the table.
+GROWING_REPORTS = [
+    "monthly_city_report",
+    "stg_weather_hourly_latest",
+]
+
+
+@pytest.mark.parametrize("name", GROWING_REPORTS)
+def test_hours_are_shuffled_to_more_tasks_for_more_payloads(spark, stored, name, scratch, sixteen_tasks):
+    for table, df in zip(("weather_raw", "air_quality", "dim_city"), stored):
+        df.write.parquet(f"{scratch}/in/{table}.parquet")
+    plan = physical(getattr(entrypoints, name)(spark, f"{scratch}/in"), spark)
+    assert tasks_of_hours(plan) == 16

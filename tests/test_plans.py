@@ -134,3 +134,8 @@ def test_hours_are_shuffled_to_more_tasks_for_more_payloads(spark, stored, name,
         df.write.parquet(f"{scratch}/in/{table}.parquet")
     plan = physical(getattr(entrypoints, name)(spark, f"{scratch}/in"), spark)
     assert tasks_of_hours(plan) == 16
+
+
+@pytest.mark.parametrize("table", [city_days.WARNINGS], ids=lambda table: table.name)
+def test_city_days_are_computed_in_more_tasks_for_more_payloads(spark, stored, table, sixteen_tasks):
+    assert tasks_of_hours(physical(table.compute(table.hourly(stored[0])), spark)) == 16

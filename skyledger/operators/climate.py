@@ -95,15 +95,17 @@ def unusual_days(values: DataFrame, season_days: int = SEASON_DAYS) -> DataFrame
         F.abs("score") > LEAST_SCORE)
 
 
-def continuous_hours(hours: DataFrame, longest_gap: int = LONGEST_GAP_HOURS) -> DataFrame:
+def continuous_hours(hours: DataFrame, longest_gap: int = LONGEST_GAP_HOURS, tasks: int | None = None) -> DataFrame:
     """Temperature and humidity of each city in true time, with values on a straight line across short gaps.
 
-    ``hours`` are hourly rows with their instants. Several values of one instant count as their mean.
+    ``hours`` are hourly rows with their instants. Several values of one instant count as their mean. One
+    shuffle by city, to ``tasks`` tasks, serves all steps.
     """
-    measures = F.array(*[F.struct(F.lit(name).alias("measure"), F.col(name).alias("value"))
-                         for name in ("temperature_c", "humidity_pct")])
-    known = hours.select("city_id", F.col("ts_local").alias("ts"), F.inline(measures)).where("value is not null").groupBy(
-        "city_id", "measure", "ts").agg(mean_as_double(F.sum("value"), F.count("value")).alias("value"))
+    names = ("temperature_c", "humidity_pct")
+    means = spread(hours, "city_id", tasks=tasks).groupBy("city_id", F.col("ts_local").alias("ts")).agg(
+        *[mean_as_double(F.sum(name), F.count(name)).alias(name) for name in names])
+    measures = F.array(*[F.struct(F.lit(name).alias("measure"), F.col(name).alias("value")) for name in names])
+    known = means.select("city_id", "ts", F.inline(measures)).where("value is not null")
     series = Window.partitionBy("city_id", "measure").orderBy("ts")
     gap = (F.unix_micros(F.lead("ts").over(series)) - F.unix_micros("ts")) / 1_000_000
     spans = known.withColumns({"gap": gap, "next": F.lead("value").over(series)})

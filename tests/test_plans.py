@@ -125,6 +125,7 @@ GROWING_REPORTS = [
     "monthly_city_report",
     "stg_weather_hourly_latest",
     "weather_observations_latest",
+    "continuous_hourly_weather",
 ]
 
 
@@ -136,6 +137,15 @@ def test_hours_are_shuffled_to_more_tasks_for_more_payloads(spark, stored, name,
     assert tasks_of_hours(plan) == 16
 
 
+@pytest.mark.parametrize("name", ["continuous_hourly_weather"])
+def test_no_later_shuffle_of_hours_has_fewer_tasks(spark, stored, name, scratch, sixteen_tasks):
+    for table, df in zip(("weather_raw", "air_quality", "dim_city"), stored):
+        df.write.parquet(f"{scratch}/in/{table}.parquet")
+    plan = physical(getattr(entrypoints, name)(spark, f"{scratch}/in"), spark)
+    above = plan[:plan.index("Generate posexplode")]
+    assert set(re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", above)) == {"16"}
+
+
 @pytest.mark.parametrize("table", [city_days.WARNINGS], ids=lambda table: table.name)
 def test_city_days_are_computed_in_more_tasks_for_more_payloads(spark, stored, table, sixteen_tasks):
     assert tasks_of_hours(physical(table.compute(table.hourly(stored[0])), spark)) == 16

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.numbers import mean_as_double
+from skyledger.functions.spread import spread, tasks_for
 from skyledger.operators import air_quality as aq
 from skyledger.operators import timezones, weather
 
@@ -85,13 +86,16 @@ def forecast_accuracy(raw_weather: DataFrame, dim_city: DataFrame) -> DataFrame:
     An hourly row is a forecast if its instant lies after its load time. The
     latest later-loaded value of the same hour is what was measured; forecasts of
     hours never measured don't count. Copies of a raw row collapse before the
-    window, which then holds the fetches that deliver one city hour.
+    window, which then holds the fetches that deliver one city hour. One shuffle
+    by city serves the window and the means.
     """
     loaded = raw_weather.filter(F.col("ingest_ts").isNotNull())
-    hourly = weather.distinct_hourly(loaded).filter(F.col("temperature_c").isNotNull())
-    rows = timezones.with_instants(hourly, dim_city, timezones.offsets_for_join(raw_weather, dim_city)).select(
+    tasks = tasks_for(loaded)
+    hourly = weather.distinct_hourly(loaded, tasks).filter(F.col("temperature_c").isNotNull())
+    timed = timezones.with_instants(hourly, dim_city, timezones.offsets_for_join(raw_weather, dim_city)).select(
         "city_id", "ts_local", "temperature_c", "ingest_ts",
         (F.unix_micros("ts_local") - F.unix_micros("ingest_ts")).alias("lead"))
+    rows = spread(timed, "city_id", tasks=tasks)
     readings = F.when(F.col("lead") <= 0, F.struct("ingest_ts", "temperature_c"))
     measured = F.max(readings).over(Window.partitionBy("city_id", "ts_local"))
     error = F.col("temperature_c") - F.col("measured.temperature_c")

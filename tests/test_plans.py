@@ -127,6 +127,7 @@ GROWING_REPORTS = [
     "weather_observations_latest",
     "continuous_hourly_weather",
     "daily_extremes_latest",
+    "forecast_accuracy",
 ]
 
 
@@ -138,7 +139,7 @@ def test_hours_are_shuffled_to_more_tasks_for_more_payloads(spark, stored, name,
     assert tasks_of_hours(plan) == 16
 
 
-@pytest.mark.parametrize("name", ["continuous_hourly_weather"])
+@pytest.mark.parametrize("name", ["continuous_hourly_weather", "forecast_accuracy"])
 def test_no_later_shuffle_of_hours_has_fewer_tasks(spark, stored, name, scratch, sixteen_tasks):
     for table, df in zip(("weather_raw", "air_quality", "dim_city"), stored):
         df.write.parquet(f"{scratch}/in/{table}.parquet")

@@ -39,6 +39,7 @@ def similar_cities(series: DataFrame, n_similar: int = N_SIMILAR, least_days: in
     Pairs with fewer than ``least_days`` such dates do not count; of equal differences, the smaller id comes
     first. ``series`` is read twice, once to count the cities, so store it beforehand.
     """
+    series = series.where(F.size("days") >= least_days)  # others share too few dates with any city
     blocks = max(1, math.ceil(series.count() / block_cities))
     placed = series.withColumn("block", F.pmod(F.xxhash64("city_id"), F.lit(blocks)).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
@@ -67,11 +68,11 @@ def _best_of_tile(tile: pd.DataFrame, n_similar: int, least_days: int) -> pd.Dat
     found = [rows for asking, others in sides if len(asking) and len(others)
              for rows in _nearest(ids, temps, known, asking, others, n_similar, least_days)]
     columns = [name.split()[0] for name in PAIRS.split(", ")]
-    return pd.concat(found) if found else pd.DataFrame(columns=columns)
+    return pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*found)))), columns=columns)
 
 
 def _nearest(ids, temps, known, asking, others, n_similar, least_days):
-    """For each asking city, a frame of its nearest among the others."""
+    """For each asking city, the columns of :data:`PAIRS` for its nearest among the others."""
     t_a, k_a, t_b, k_b = temps[asking], known[asking], temps[others].T, known[others].T
     shared = k_a @ k_b
     usable = (shared >= least_days) & (ids[asking][:, None] != ids[others])
@@ -92,5 +93,4 @@ def _nearest(ids, temps, known, asking, others, n_similar, least_days):
         # A running sum adds in order of date whatever the tile's calendar, so equal series stay tied across tiles.
         means = np.cumsum(apart, axis=1)[:, -1] / shared[row, near]
         best = np.lexsort((ids[others[near]], means))[:n_similar]
-        yield pd.DataFrame({"city_id": ids[city], "similar_city_id": ids[others[near[best]]],
-                            "n_days": shared[row, near[best]].astype("int64"), "mean_diff_c": means[best]})
+        yield (np.full(len(best), ids[city]), ids[others[near[best]]], shared[row, near[best]].astype("int64"), means[best])

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 import pytest
 
@@ -40,5 +41,15 @@ def test_matches_all_pairs(spark, block_cities):
     assert len(found) == len(expected) > 150
 
 
+def test_cities_with_too_few_days_are_not_compared(spark):
+    start = dt.date(2024, 11, 1)
+    rows = [(city, start + dt.timedelta(n), float(city)) for city in range(6) for n in range(30 if city < 2 else 29)]
+    series = similar.temperature_series(spark.createDataFrame(rows, DAYS))
+    # With one city a block, two cities make three tiles; six would make twenty-one.
+    found = similar.similar_cities(series, block_cities=1)
+    assert "hashpartitioning(low, high, 3)" in re.sub(r"#\d+", "", found._jdf.queryExecution().executedPlan().toString())
+    assert sorted((r.city_id, r.similar_city_id) for r in found.collect()) == [(0, 1), (1, 0)]
+
+
 def test_no_cities(spark):
     assert similar.similar_cities(similar.temperature_series(spark.createDataFrame([], DAYS))).collect() == []

continuous_hourly_weather: shuffle payloads once to drop copies

Symptom: The hourly series moved 7.9 GB between tasks for each GB it read; more than half of that were whole payloads.
Evidence: Over 257,190 payloads (0.089 GB), payloads were shuffled twice to drop copies, 175 and 194 MB of 707 MB in all.
Fix: Payloads are shuffled once, by a hash of the whole row, so copies still meet. Only where one row may have over 10,000 copies are these first dealt out over all tasks, as before; a count over the short columns tells. All reports on the latest payloads share this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1206 -> 1107 s, shuffle 7.52 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.92 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 5031 -> 5164 s, shuffle 44.96 -> 31.40 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 5.52 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1042 -> 1085 s, shuffle 7.44 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.92 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 MOST_PARTITIONS = 200
 # Payloads of a few days of hours each, which take about 100 MB once they are unpacked.
 PAYLOADS_PER_TASK = 10_000
+# Groups in which rows are counted to see whether one of them has very many copies.
+COUNTED_GROUPS = 65_536
 
 
 def tasks_for(payloads: DataFrame) -> int:
@@ -38,11 +40,24 @@ def spread_rows(df: DataFrame) -> DataFrame:
     return spread(df.withColumn("_row", F.monotonically_increasing_id()), "_row").drop("_row")
 
 
+def _has_many_copies(df: DataFrame) -> bool:
+    """Whether one row may come more often than a task should take rows.
+
+    Copies agree in all columns, so texts need not be read. The groups counted do not grow in number with the
+    table; some hold several rows that differ, which makes the answer cautious at worst.
+    """
+    short = [name for name, kind in df.dtypes if kind != "string"] or df.columns
+    group = F.pmod(F.xxhash64(*short), F.lit(COUNTED_GROUPS)).alias("group")
+    return (df.groupBy(group).count().agg(F.max("count")).first()[0] or 0) > PAYLOADS_PER_TASK
+
+
 def distinct_rows(df: DataFrame, tasks: int) -> DataFrame:
     """Each different row once, in so many even shares.
 
-    Copies are first dealt out over all tasks and dropped there, so a large group of them never reaches one task.
+    Rows are shuffled once, by a hash of all they hold, so that copies meet. Where one row has very many
+    copies, these are first dealt out over all tasks and dropped there, so they never reach one task.
     """
-    dealt = df.withColumn("_row", F.monotonically_increasing_id() % MOST_PARTITIONS)
-    fewer = spread(dealt, "_row", *df.columns, tasks=tasks).distinct().drop("_row")
-    return spread(fewer, *df.columns, tasks=tasks).distinct()
+    if _has_many_copies(df):
+        dealt = df.withColumn("_row", F.monotonically_increasing_id() % MOST_PARTITIONS)
+        df = spread(dealt, "_row", *df.columns, tasks=tasks).distinct().drop("_row")
+    return spread(df.withColumn("_row", F.xxhash64(*df.columns)), "_row", tasks=tasks).distinct().drop("_row")

@@ -109,6 +109,13 @@ def test_city_days_are_computed_from_even_shares_of_payloads(spark, stored, tabl
     assert re.search(r"Exchange hashpartitioning\(_row.*REPARTITION_BY_NUM", plan[plan.index("Generate posexplode"):])
 
 
+@pytest.mark.parametrize("most, shuffles", [(8, 1), (7, 2)])
+def test_payloads_are_shuffled_twice_only_if_one_has_many_copies(spark, stored, monkeypatch, most, shuffles):
+    monkeypatch.setattr(spread, "PAYLOADS_PER_TASK", most)  # all eight stored payloads are equal
+    hours = weather.distinct_hourly(stored[0], tasks=4)
+    assert physical(hours, spark).count("Exchange hashpartitioning") == shuffles and hours.count() == 3
+
+
 @pytest.fixture()
 def sixteen_tasks(monkeypatch):
     """The eight stored payloads count as work for sixteen tasks, twice as many as the session shuffles to."""

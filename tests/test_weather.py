@@ -4,7 +4,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from builders import EXAMPLE, raw
+from builders import EXAMPLE, NOON, raw
+from skyledger import schemas
+from skyledger.functions import spread
 from skyledger.operators import weather
 
 D = Decimal
@@ -61,6 +63,17 @@ def test_latest_keeps_a_label_repeated_inside_one_payload(spark):
     assert sorted(r.temperature_c for r in got) == [D(3), D(4)]
 
 
+@pytest.mark.parametrize("most", [1, 100])
+def test_only_rows_equal_in_every_column_are_copies(spark, monkeypatch, most):
+    monkeypatch.setattr(spread, "PAYLOADS_PER_TASK", most)
+    day = dt.date(2025, 11, 9)
+    rows = [(None, 1, None, day, "{}"), (None, 1, day, None, "{}"), (None, 1, day, None, None), (None, 1, day, None, ""),
+            (None, None, None, None, None), (NOON, 1, day, day, "{}"), (NOON, 2, day, day, "{}"), (NOON, 2, day, day, "{ }")]
+    found = spread.distinct_rows(spark.createDataFrame(rows * 3, schemas.WEATHER_RAW), tasks=4).collect()
+    assert len(found) == len(rows) and set(map(tuple, found)) == set(rows)
+    assert spread.distinct_rows(spark.createDataFrame([], schemas.WEATHER_RAW), tasks=4).count() == 0
+
+
 def test_short_long_and_missing_arrays(spark):
     p = {"hourly": {"time": ["2025-11-10T00:00", "2025-11-10T01:00"], "temperature_2m": [1.5],
                     "relative_humidity_2m": [10, 20, 30]}}

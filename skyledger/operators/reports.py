@@ -86,22 +86,26 @@ def forecast_accuracy(raw_weather: DataFrame, dim_city: DataFrame) -> DataFrame:
     An hourly row is a forecast if its instant lies after its load time. The
     latest later-loaded value of the same hour is what was measured; forecasts of
     hours never measured don't count. Copies of a raw row collapse before the
-    window, which then holds the fetches that deliver one city hour. One shuffle
-    by city serves the window and the means.
+    window, which then holds the fetches that deliver one city hour. Hours are
+    shuffled by city and week, so a city with very many fetches is shared by many
+    tasks, and only weekly sums are shuffled again.
     """
     loaded = raw_weather.filter(F.col("ingest_ts").isNotNull())
     tasks = tasks_for(loaded)
     hourly = weather.distinct_hourly(loaded, tasks).filter(F.col("temperature_c").isNotNull())
     timed = timezones.with_instants(hourly, dim_city, timezones.offsets_for_join(raw_weather, dim_city)).select(
-        "city_id", "ts_local", "temperature_c", "ingest_ts",
-        (F.unix_micros("ts_local") - F.unix_micros("ingest_ts")).alias("lead"))
-    rows = spread(timed, "city_id", tasks=tasks)
-    readings = F.when(F.col("lead") <= 0, F.struct("ingest_ts", "temperature_c"))
-    measured = F.max(readings).over(Window.partitionBy("city_id", "ts_local"))
+        "city_id", F.trunc("ts_local", "week").alias("week"), "ts_local", "temperature_c", "ingest_ts")
+    rows = spread(timed, "city_id", "week", tasks=tasks)
+    lead = F.unix_micros("ts_local") - F.unix_micros("ingest_ts")
+    readings = F.when(lead <= 0, F.struct("ingest_ts", "temperature_c"))
+    measured = F.max(readings).over(Window.partitionBy("city_id", "week", "ts_local"))
     error = F.col("temperature_c") - F.col("measured.temperature_c")
-    return (rows.withColumn("measured", measured).filter((F.col("lead") > 0) & F.col("measured").isNotNull())
-            .select("city_id", F.expr("(lead + 3599999999) div 3600000000").alias("lead_hours"), error.alias("error"))
-            .groupBy("city_id", "lead_hours")
-            .agg(F.count(F.lit(1)).alias("n_forecasts"),
-                 mean_as_double(F.sum("error"), F.count("error")).alias("bias_c"),
-                 mean_as_double(F.sum(F.abs("error")), F.count("error")).alias("mae_c")))
+    weekly = (rows.withColumn("measured", measured).withColumn("lead", lead)
+              .filter((F.col("lead") > 0) & F.col("measured").isNotNull())
+              .select("city_id", "week", F.expr("(lead + 3599999999) div 3600000000").alias("lead_hours"), error.alias("error"))
+              .groupBy("city_id", "week", "lead_hours")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("error").alias("error"), F.sum(F.abs("error")).alias("distance")))
+    return (spread(weekly, "city_id", "lead_hours", tasks=tasks).groupBy("city_id", "lead_hours")
+            .agg(F.sum("n").alias("n_forecasts"),
+                 mean_as_double(F.sum("error"), F.sum("n")).alias("bias_c"),
+                 mean_as_double(F.sum("distance"), F.sum("n")).alias("mae_c")))

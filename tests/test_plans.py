@@ -9,7 +9,7 @@ import pytest
 from builders import EXAMPLE, aq_rows, dim, raw
 from skyledger.functions import spread
 from skyledger.operators import air_quality as aq
-from skyledger.operators import marts, timezones, weather
+from skyledger.operators import marts, reports, timezones, weather
 from skyledger.plans import city_days, entrypoints
 
 
@@ -156,6 +156,13 @@ def test_no_later_shuffle_of_hours_has_fewer_tasks(spark, stored, name, scratch,
     assert set(re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", above)) == {"16"}
 
 
+def test_hours_of_a_city_with_many_forecasts_are_shared_by_tasks(spark, stored):
+    w, _, d = stored
+    plan = physical(reports.forecast_accuracy(w, d), spark)
+    assert re.search(r"Exchange hashpartitioning\(city_id#\d+L, week#", plan[plan.index("Window"):])
+    assert not re.search(r"Exchange hashpartitioning\(city_id#\d+L, \d+\)", plan)
+
+
 @pytest.mark.parametrize("table", [city_days.WARNINGS, city_days.TEMPERATURES], ids=lambda table: table.name)
 def test_city_days_are_computed_in_more_tasks_for_more_payloads(spark, stored, table, sixteen_tasks):
     assert tasks_of_hours(physical(table.compute(table.hourly(stored[0])), spark)) == 16

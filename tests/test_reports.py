@@ -1,6 +1,9 @@
 import datetime as dt
 from decimal import Decimal
+from functools import reduce
 
+import pytest
+from pyspark.sql import DataFrame
 
 from builders import NOON, aq_rows, dim, raw
 from skyledger.operators import reports
@@ -60,6 +63,20 @@ def test_forecasts_are_compared_with_the_latest_measurement(spark):
     assert list(map(tuple, found)) == [(1, 3, 2, 0.0, 3.0)]
 
 
+def test_forecast_errors_of_all_weeks_add_up(spark):
+    def fetch(date, hour, temperature, city_id=1, loaded=True):  # 23:00 in Chicago is 05:00 UTC of the next day
+        payload = {"hourly": {"time": [f"{date}T23:00", None], "temperature_2m": [temperature, 5]}}
+        at = dt.datetime(date.year, date.month, date.day) + dt.timedelta(hours=hour)
+        return raw(spark, [payload], city_id=city_id, ingest_ts=at if loaded else None)
+
+    rows = [fetch(day(9), 26, 1), fetch(day(9), 30, 2), fetch(day(10), 26, 8), fetch(day(10), 29, 5),  # Sunday and Monday
+            fetch(day(17), 26, 7), fetch(day(17), 26, 7), fetch(day(17), 40, 4), fetch(day(17), 20, 4),
+            fetch(day(18), 26, 9), fetch(day(18), 30, None), fetch(day(18), 30, 2, loaded=False),  # never measured
+            fetch(day(17), 26, 7, city_id=9), fetch(day(17), 40, 4, city_id=9), fetch(day(17), 40, 4, city_id=None)]
+    found = reports.forecast_accuracy(reduce(DataFrame.unionByName, rows), dim(spark)).orderBy("lead_hours").collect()
+    assert list(map(tuple, found)) == [(1, 3, 3, pytest.approx(5 / 3), pytest.approx(7 / 3)), (1, 9, 1, 0.0, 0.0)]
+
+
 def test_an_export_takes_the_place_of_the_earlier_one(spark, scratch):
     marts = [spark.createDataFrame([(n, day(1))], "city_id bigint, date date") for n in (1, 2, 2)]
     for mart in marts:

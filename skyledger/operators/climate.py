unusual_days: find the calendar day of a value after the shuffle

Symptom: The report on unusual days moved 6.1 GB between tasks for each GB it read.
Evidence: Over 257,190 payloads (0.098 GB of input), 602 MB were shuffled. Moving whole payloads a second time made up most of what could be saved, and is gone since copies are dropped in one shuffle: 383 MB were left. Daily values took 20 MB of these and carried a day number that follows from their date.
Fix: The day number is computed after the shuffle of the daily values.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 896 -> 926 s, shuffle 6.48 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.96 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 4526 -> 3408 s, shuffle 38.79 -> 25.00 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 5.73 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 679 -> 679 MB; with hot keys, at 1 GB of input CPU 1073 -> 691 s, shuffle 6.43 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.96 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -78,7 +78,7 @@ def unusual_days(values: DataFrame, season_days: int = SEASON_DAYS) -> DataFrame
     """
     day = F.dayofyear(F.make_date(F.lit(2001), F.month("date"), F.when(
         (F.month("date") == 2), F.least(F.dayofmonth("date"), F.lit(28))).otherwise(F.dayofmonth("date"))))
-    days = spread(values.withColumn("day", day), "city_id", "measure").groupBy("city_id", "measure", "day").agg(
+    days = spread(values, "city_id", "measure").groupBy("city_id", "measure", day.alias("day")).agg(
         F.collect_list(F.struct("date", "value")).alias("found"), F.collect_list("value").alias("near"))
     turns = F.array_compact(F.array(F.lit(0), F.when(F.col("day") <= season_days, F.lit(YEAR)),
                                     F.when(F.col("day") > YEAR - season_days, F.lit(-YEAR))))

@@ -58,6 +58,25 @@ def test_unusual_days_compute_medians_once_in_even_shares(spark):
     assert "RepartitionByExpression [city_id" in plan
 
 
+def test_unusual_days_shuffle_values_without_their_calendar_day(spark):
+    df = spark.createDataFrame([], "city_id long, date date, measure string, value double")
+    plan = climate.unusual_days(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert "dayofyear" in plan and "dayofyear" not in plan[plan.index("RepartitionByExpression"):]
+
+
+def test_unusual_days_take_null_keys_and_dates_as_groups_and_count_repeated_rows(spark):
+    days = [dt.date(2025, 3, 1 + n) for n in range(12)]
+    steady = lambda city, measure, dates: [(city, date, measure, 10.0 + n % 3) for n, date in enumerate(dates)]
+    rows = steady(None, "o3", days) + [(None, days[0], "o3", 90.0)] * 2 + [(None, days[0], "o3", None)]
+    rows += steady(1, None, days) + [(1, days[5], None, 80.0)] + steady(2, "o3", [None] * 12) + [(2, None, "o3", 70.0)]
+    rows += steady(3, "o3", days[:8]) + [(3, days[0], "o3", 60.0), (3, days[0], "o3", None)]  # nine values
+    df = spark.createDataFrame(rows, "city_id long, date date, measure string, value double")
+    found = climate.unusual_days(df).collect()
+    assert sorted((tuple(row[:4]) for row in found), key=lambda row: row[3]) == [
+        (2, None, "o3", 70.0), (1, days[5], None, 80.0), *[(None, days[0], "o3", 90.0)] * 2]
+    assert {row.usual for row in found} == {11.0}
+
+
 def test_short_gaps_are_filled_on_a_straight_line(spark):
     at = lambda hour: dt.datetime(2025, 11, 1) + dt.timedelta(hours=hour)
     rows = [(1, at(6), D(10), None), (1, at(9), D(16), D(50)), (1, at(9), D(18), None), (1, at(15), D(17), D(56)),
